@@ -1,0 +1,35 @@
+"""Join helpers: dimension lookups whose broadcast is bounded by a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension side is broadcast only when it holds at most this many rows.
+# Products stay far below it at any scale; households grow with the data and
+# cross it on large clusters, where the join falls back to a shuffle join
+# (sort-merge, with AQE splitting skewed keys such as a shared store card).
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when its counted size is within ``max_rows``.
+
+    The count is one small job over the side (for a stored Parquet dimension it
+    reads only row-group metadata); above the bound the side is returned as is
+    and Spark plans a shuffle join.
+    """
+    if side.count() <= max_rows:
+        return F.broadcast(side)
+    return side
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join fact rows to a dimension on ``key``, broadcasting it if small."""
+    return facts.join(bounded_broadcast(dimension, max_broadcast_rows), key, how)
