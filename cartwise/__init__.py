@@ -14,6 +14,23 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of the loading and reporting jobs.
 """
 
+import sys
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Send this package's functions to Python workers by value.
+
+    The few steps that run Python inside tasks (workbook decoding, per-task
+    co-occurrence counts, number formatting) then work on executors where the
+    package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()
