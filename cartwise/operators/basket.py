@@ -31,8 +31,9 @@ from cartwise.operators.joins import bounded_broadcast
 
 TARGETS = 3
 PREDICTORS = 10
-# The solve runs on the driver over K x K counts; refuse label sets beyond this.
-MAX_COMMODITIES = 5000
+# Each task holds a K x K count matrix and the driver solves a K x K system;
+# refuse label sets beyond this (3,000 labels: 72 MB of counts per task).
+MAX_COMMODITIES = 3000
 # Rounding used for ranking coefficients, so that float noise cannot reorder ties.
 RANK_DECIMALS = 6
 
