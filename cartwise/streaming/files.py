@@ -11,6 +11,7 @@ doubles a record; the stream checkpoint records which files were taken.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,9 @@ def appended_records(spark: SparkSession, out_dir: str) -> DataFrame:
         f"{f.name} {f.dataType.simpleString()}" for f in schemas.TRANSACTIONS.fields)
     try:
         out = spark.read.schema(schema).parquet(f"{out_dir}/transactions")
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":  # no batch has run yet
+            raise
         return spark.createDataFrame([], schema)
     return out.select("path", "line_no", *schemas.TRANSACTION_COLUMNS)
 
