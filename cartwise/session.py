@@ -9,7 +9,6 @@ work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,16 +69,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return "/".join([root.rstrip("/"), "cartwise", *parts, uuid.uuid4().hex])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs accept the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
