@@ -85,3 +85,22 @@ def test_file_stream_equals_upload(spark, data_dir, folder, scratch):
         streamed = current_dimension(spark, f"{scratch}/out", table,
                                      hh if table == "households" else pr)
         assert_same_rows(streamed.toPandas(), spark.read.parquet(path).toPandas())
+
+
+def test_batch_deltas_count_first_sightings_only(spark):
+    from decimal import Decimal
+    from cartwise.streaming.engagement import batch_deltas, classify_household_weeks
+    totals = spark.createDataFrame(
+        [(2020, 1, 5, Decimal("3.00"), True),    # seen before without spend
+         (2020, 1, 6, Decimal("1.00"), True),    # new household
+         (2020, 1, None, Decimal("2.00"), True),  # null-household group, seen with spend
+         (2020, 2, 5, None, False)],             # new week for 5, no spend yet
+        "year int, week_num int, hshd_num bigint, spend decimal(22,2), has_spend boolean")
+    seen = spark.createDataFrame(
+        [(2020, 1, 5, False), (2020, 1, None, True)],
+        "year int, week_num int, hshd_num bigint, had_spend boolean")
+    deltas, additions = batch_deltas(classify_household_weeks(totals, seen))
+    got = {(r.year, r.week_num): (r.d_spend, r.d_active, r.d_groups) for r in deltas.collect()}
+    assert got == {(2020, 1): (Decimal("6.00"), 1, 2), (2020, 2): (None, 1, 0)}
+    added = {(r.week_num, r.hshd_num, r.has_spend) for r in additions.collect()}
+    assert added == {(1, 5, True), (1, 6, True), (2, 5, False)}
