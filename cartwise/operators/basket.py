@@ -249,3 +249,20 @@ def top_associations(deduped: DataFrame, k: int = PREDICTORS) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "target_commodity", "predictor", "coefficient",
     )
+
+
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Baskets per week by their number of lines (repeats counted).
+
+    A basket belongs to the week its lines carry; lines without a basket are
+    left out. Both aggregations combine map-side, so a very large basket is
+    one partial count per task.
+    """
+    per_basket = (
+        lines.where(F.col("basket_num").isNotNull())
+        .groupBy("year", "week_num", "basket_num")
+        .agg(F.count(F.lit(1)).alias("basket_lines"))
+    )
+    return per_basket.groupBy("year", "week_num", "basket_lines").agg(
+        F.count(F.lit(1)).alias("baskets")
+    )

@@ -72,6 +72,11 @@ def top_associations(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_associations(ops.dedupe_association_pairs(_top_predictors(spark, root)))
 
 
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets per week by number of lines: a health check of the basket model's input."""
+    return ops.basket_size_distribution(tables.purchase_lines(spark, root))
+
+
 def run_basket_job(spark: SparkSession, root: str, result_path: str) -> DataFrame:
     """Tables to result file: fit, keep the top ten per target, write CSV (overwrite)."""
     associations = ops.commodity_associations(
@@ -117,3 +122,14 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY baskets DESC, commodity ASC) AS INTEGER)
 FROM (""" + COMMODITY_SUPPORT_SQL + """) AS s
 QUALIFY target_rank <= 3
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT year, week_num, basket_lines, COUNT(*) AS baskets
+FROM (
+    SELECT year, week_num, basket_num, COUNT(*) AS basket_lines
+    FROM purchase_lines
+    WHERE basket_num IS NOT NULL
+    GROUP BY year, week_num, basket_num
+) AS b
+GROUP BY year, week_num, basket_lines
+"""

@@ -15,6 +15,7 @@ ORACLE_CASES = [
     (plans.basket_matrix, plans.BASKET_MATRIX_SQL),
     (plans.commodity_support, plans.COMMODITY_SUPPORT_SQL),
     (plans.top_commodities, plans.TOP_COMMODITIES_SQL),
+    (plans.basket_size_distribution, plans.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
 
