@@ -1,5 +1,5 @@
 """Properties that hold whatever the data: totals add up, plans stay in the JVM,
-CSV splitting agrees with a reference CSV writer."""
+CSV splitting agrees with Python's csv writer."""
 
 from __future__ import annotations
 
