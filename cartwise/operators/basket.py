@@ -124,11 +124,11 @@ def _partial_gram(k: int, chunk_rows: int):
 
 def commodity_vocabulary(products: DataFrame) -> list[str]:
     """Sorted distinct trimmed labels; small (bounded by the product dimension's labels)."""
-    labels = product_commodities(products).select("commodity").distinct().orderBy("commodity")
-    vocabulary = [r.commodity for r in labels.collect()]
-    if len(vocabulary) > MAX_COMMODITIES:
-        raise ValueError(f"{len(vocabulary)} commodity labels exceed the limit of {MAX_COMMODITIES}")
-    return vocabulary
+    labels = product_commodities(products).select("commodity").distinct()
+    count = labels.count()
+    if count > MAX_COMMODITIES:
+        raise ValueError(f"{count} commodity labels exceed the limit of {MAX_COMMODITIES}")
+    return [r.commodity for r in labels.orderBy("commodity").collect()]
 
 
 def cooccurrence_counts(lines: DataFrame, products: DataFrame, vocabulary: list[str]
