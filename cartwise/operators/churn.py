@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
@@ -137,6 +137,22 @@ class ChurnModel:
     constant: float | None
     features: list[str]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fitted forest (or the constant) under ``path`` for later scoring."""
+        meta = spark.createDataFrame(
+            [(self.constant, ",".join(self.features))], "constant double, features string")
+        meta.coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta")
+        if self.pipeline is not None:
+            self.pipeline.write().save(f"{path}/pipeline")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ChurnModel:
+        meta = spark.read.parquet(f"{path}/meta").first()
+        features = meta.features.split(",")
+        if meta.constant is not None:
+            return cls(None, meta.constant, features)
+        return cls(PipelineModel.load(f"{path}/pipeline"), None, features)
+
     def probability(self, rows: DataFrame) -> DataFrame:
         """Adds churn_prob, the probability of churned = 1, to model-ready rows."""
         if self.pipeline is None:
@@ -218,9 +234,17 @@ def churn_holdout(features: DataFrame, seed: int = SEED) -> DataFrame:
                        risk_flag(F.col("churn_prob")).alias("predicted"))
 
 
-def churn_scores(features: DataFrame, seed: int = SEED) -> DataFrame:
-    """Probability and risk flag for every household with a known recency."""
-    model, ready = fit_on_training_split(features, seed)
+def churn_scores(features: DataFrame, seed: int = SEED, model: ChurnModel | None = None
+                 ) -> DataFrame:
+    """Probability and risk flag for every household with a known recency.
+
+    Without ``model`` a forest is fitted on the training split first; pass a
+    stored model (``ChurnModel.load``) to score without refitting.
+    """
+    if model is None:
+        model, ready = fit_on_training_split(features, seed)
+    else:
+        ready = model_ready(features, model.features)
     scored = model.probability(ready)
     return scored.select(
         "hshd_num", "total_spend", "total_visits", "days_since_last_purchase",

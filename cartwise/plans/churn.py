@@ -85,9 +85,18 @@ def churn_scores(spark: SparkSession, root: str) -> DataFrame:
     return ops.churn_scores(_features(spark, root))
 
 
-def run_churn_job(spark: SparkSession, root: str, result_path: str) -> DataFrame:
-    """Tables to result file: features, split, train, score all, rank, write CSV."""
-    scores = ops.churn_scores(_features(spark, root))
+def train_and_save(spark: SparkSession, root: str, model_path: str) -> ops.ChurnModel:
+    """Fit the forest on the training split and store it for later scoring jobs."""
+    model, _ = ops.fit_on_training_split(_features(spark, root))
+    model.save(spark, model_path)
+    return model
+
+
+def run_churn_job(spark: SparkSession, root: str, result_path: str,
+                  model: ops.ChurnModel | None = None) -> DataFrame:
+    """Tables to result file: features, split, train (unless ``model`` is given),
+    score all, rank, write CSV."""
+    scores = ops.churn_scores(_features(spark, root), model=model)
     ranked = scores.orderBy(F.col("churn_prob").desc(), F.col("hshd_num").asc())
     write_csv_result(ranked, result_path)
     return ranked

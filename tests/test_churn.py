@@ -130,3 +130,13 @@ def test_ranking_is_gapless(spark):
     ranked = ops.churn_ranking(scores).orderBy("rank_pos").toPandas()
     assert list(ranked["rank_pos"]) == [1, 2, 3, 4, 5]
     assert list(ranked["hshd_num"]) == [2, 3, 5, 1, 4]
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, sf0001, scratch):
+    from tests.conftest import assert_same_rows
+    model = plans.train_and_save(spark, sf0001, f"{scratch}/model")
+    loaded = ops.ChurnModel.load(spark, f"{scratch}/model")
+    features = plans.churn_features(spark, sf0001)
+    a = ops.churn_scores(features, model=model).toPandas()
+    b = ops.churn_scores(features, model=loaded).toPandas()
+    assert_same_rows(a, b)
