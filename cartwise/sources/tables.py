@@ -50,3 +50,26 @@ def landing_files(spark: SparkSession, root: str) -> DataFrame:
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact table as it is: repeats, nulls, orphans and refunds kept."""
     return purchase_lines(spark, root)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table kept in a relational database, split into parallel range reads.
+
+    Each of ``num_partitions`` tasks reads one stride of ``partition_column``
+    between the bounds (rows outside them land in the first and last strides),
+    so no single connection carries the whole table. Credentials and the JDBC
+    driver class come from ``properties``; nothing is assumed about them here.
+    """
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound,
+        upperBound=upper_bound, numPartitions=num_partitions, properties=properties or {},
+    )
