@@ -4,25 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwise.operators import churn as ops
 from cartwise.session import work_path
 from cartwise.sources import tables
 from cartwise.sources.sinks import write_csv_result
 
-SCORES_SCHEMA = T.StructType([
-    T.StructField("hshd_num", T.LongType()),
-    T.StructField("total_spend", T.DecimalType(22, 2)),
-    T.StructField("total_visits", T.LongType()),
-    T.StructField("days_since_last_purchase", T.IntegerType()),
-    T.StructField("loyalty_flag", T.IntegerType()),
-    T.StructField("churned", T.IntegerType()),
-    T.StructField("churn_prob", T.DoubleType()),
-    T.StructField("churn_risk", T.IntegerType()),
-])
-
-
 def _features(spark: SparkSession, root: str) -> DataFrame:
     return ops.churn_features(tables.purchase_lines(spark, root), tables.households(spark, root))
 
