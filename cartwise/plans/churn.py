@@ -10,6 +10,7 @@ from cartwise.session import work_path
 from cartwise.sources import tables
 from cartwise.sources.sinks import write_csv_result
 
+
 def _features(spark: SparkSession, root: str) -> DataFrame:
     return ops.churn_features(tables.purchase_lines(spark, root), tables.households(spark, root))
 
