@@ -26,7 +26,9 @@ from cartwise.streaming.snapshots import SnapshotLog
 def landing_folder_stream(spark: SparkSession, folder: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder as a stream of files, oldest first, with the landing schema."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    binary_file = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = (spark.readStream.format("binaryFile").schema(binary_file)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder)

@@ -104,3 +104,32 @@ def test_batch_deltas_count_first_sightings_only(spark):
     assert got == {(2020, 1): (Decimal("6.00"), 1, 2), (2020, 2): (None, 1, 0)}
     added = {(r.week_num, r.hshd_num, r.has_spend) for r in additions.collect()}
     assert added == {(1, 5, True), (1, 6, True), (2, 5, False)}
+
+
+def test_landing_folder_stream_loads_real_files(spark, sf001, scratch):
+    import os
+    import time
+
+    from cartwise.streaming.files import landing_folder_stream
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    files = tables.landing_files(spark, sf001).orderBy("modification_time").collect()
+    for i, row in enumerate(files):
+        os.makedirs(os.path.join(folder, f"u{i:03d}"))
+        target = os.path.join(folder, f"u{i:03d}", row.path.rsplit("/", 1)[-1])
+        with open(target, "wb") as out:
+            out.write(bytes(row.content))
+        stamp = time.time() - 1000 + i  # arrival order as in the table
+        os.utime(target, (stamp, stamp))
+    stream = landing_folder_stream(spark, folder, max_files_per_trigger=2)
+    hh, pr = tables.households(spark, sf001), tables.products(spark, sf001)
+    out = run_file_stream(spark, stream, hh, pr, f"{scratch}/out")
+    batch_landing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        folder).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    upload = ingest_plans.run_upload(spark, batch_landing, tables.purchase_lines(spark, sf001),
+                                     hh, pr, f"{scratch}/upload")
+    appended = spark.read.parquet(upload.fact_table_dir).count()
+    assert out.count() == appended > 0
+    streamed = current_dimension(spark, f"{scratch}/out", "households", hh)
+    assert_same_rows(streamed.toPandas(), spark.read.parquet(upload.households_path).toPandas())
