@@ -50,8 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
 
+    from pyspark.sql import SparkSession
+
     from cartwise.session import build_session
 
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
@@ -64,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
             getattr(writer, args.format)(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.joins import bounded_broadcast
 from cartwise.session import checkpoint_root
 
 _PART = "_cw_part"
@@ -46,7 +45,9 @@ def number_rows(df: DataFrame, order: list[Column], pos_col: str = "row_pos") ->
     )
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     local_index = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    numbered = ordered.join(bounded_broadcast(offsets), _PART).withColumn(
+    # One offset row per partition of the sorted data, so the broadcast side is
+    # bounded by the partition count, not by the data.
+    numbered = ordered.join(F.broadcast(offsets), _PART).withColumn(
         pos_col, (F.col(_OFFSET) + local_index + F.lit(1)).cast("long")
     )
     return numbered.drop(_PART, _MONO, _OFFSET)
