@@ -1,4 +1,5 @@
-"""Join helpers: dimension lookups whose broadcast is bounded by a measured size."""
+"""Join helpers: dimension lookups whose broadcast is bounded by a measured size,
+and a hot-key split for fact keys that hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 # A dimension side is broadcast only when it holds at most this many rows.
 # Products stay far below it at any scale; households grow with the data and
-# cross it on large clusters, where the join falls back to a shuffle join
-# (sort-merge, with AQE splitting skewed keys such as a shared store card).
+# cross it on large clusters, where the join splits off its hot keys.
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
+# A fact key is "hot" when it holds at least this share of the fact rows
+# (a shared store card holds about a tenth). There can be at most
+# 1 / HOT_KEY_SHARE such keys, so their dimension rows are a bounded broadcast.
+HOT_KEY_SHARE = 0.01
+
 
 def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``side`` for broadcast when its counted size is within ``max_rows``.
@@ -24,6 +29,38 @@ def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROW
     return side
 
 
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows of ``facts`` (at most 1 / share).
+
+    Counting per key combines map-side, so this is one aggregation pass.
+    """
+    total = facts.count()
+    if total == 0:
+        return []
+    threshold = max(1, int(total * share))
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
+    limit = int(1 / share) + 1
+    return [r[key] for r in counts.where(F.col("count") >= threshold).limit(limit).collect()]
+
+
+def split_hot_key_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+                       share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Join a large dimension with the hot keys' rows routed around the shuffle.
+
+    Fact rows of hot keys join the (few) matching dimension rows by broadcast,
+    so no single shuffle partition receives a hot key's rows; all other rows
+    take an ordinary shuffle join. The union is the same join.
+    """
+    hot = hot_keys(facts, key, share)
+    if not hot:
+        return facts.join(dimension, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
+    cold_rows = facts.where(~is_hot | F.col(key).isNull()).join(
+        dimension.where(~is_hot), key, how)
+    return hot_rows.unionByName(cold_rows)
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -31,5 +68,8 @@ def join_dimension(
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Equi-join fact rows to a dimension on ``key``, broadcasting it if small."""
-    return facts.join(bounded_broadcast(dimension, max_broadcast_rows), key, how)
+    """Equi-join fact rows to a dimension on ``key``: a broadcast join while the
+    dimension is small, else a shuffle join with hot keys split off."""
+    if dimension.count() <= max_broadcast_rows:
+        return facts.join(F.broadcast(dimension), key, how)
+    return split_hot_key_join(facts, dimension, key, how)

@@ -83,3 +83,26 @@ def test_filter_reaches_the_fact_scan(spark, sf001):
                                    tables.products(spark, sf001), " 1 ")
     plan = listing._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(hshd_num), EqualTo(hshd_num,1)" in plan
+
+
+def test_hot_key_split_join_equals_broadcast_join(spark, sf001, monkeypatch):
+    from cartwise.operators import joins
+    lines = tables.purchase_lines(spark, sf001)
+    assert 1 in joins.hot_keys(lines, "hshd_num")  # the shared store card
+    small = ops.star_join(lines, tables.households(spark, sf001), tables.products(spark, sf001))
+    expected = small.toPandas()
+    monkeypatch.setattr(joins, "DEFAULT_MAX_BROADCAST_ROWS", 0)
+    households = tables.households(spark, sf001)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # act as if households were large
+    try:
+        split = joins.join_dimension(lines, households, "hshd_num", "inner", max_broadcast_rows=0)
+        plan = split._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
+    got = joins.join_dimension(split, tables.products(spark, sf001), "product_num", "inner") \
+        .select(*expected.columns).toPandas()
+    assert_same_rows(got, expected)
+    left = joins.split_hot_key_join(lines, households, "hshd_num", "left")
+    assert left.count() == lines.count()
