@@ -29,16 +29,28 @@ def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROW
     return side
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows of ``facts`` (at most 1 / share).
+# Hot keys are looked for in a uniform sample of about this many fact rows.
+HOT_KEY_SAMPLE_ROWS = 1_000_000
 
-    Counting per key combines map-side, so this is one aggregation pass.
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+             sample_rows: int = HOT_KEY_SAMPLE_ROWS) -> list:
+    """Keys holding about ``share`` or more of the rows of ``facts`` (at most 1 / share).
+
+    Only the key column is read, and only a seeded uniform sample of about
+    ``sample_rows`` rows is counted, so the aggregation stays small however large
+    the table. The sample only picks the execution strategy: every fact row
+    still goes through the join, and which keys count as hot never changes the
+    result.
     """
     total = facts.count()
     if total == 0:
         return []
-    threshold = max(1, int(total * share))
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
+    fraction = min(1.0, sample_rows / total)
+    sample = facts.sample(withReplacement=False, fraction=fraction, seed=42) \
+        if fraction < 1.0 else facts
+    threshold = max(1, int(total * fraction * share))
+    counts = sample.where(F.col(key).isNotNull()).groupBy(key).count()
     limit = int(1 / share) + 1
     return [r[key] for r in counts.where(F.col("count") >= threshold).limit(limit).collect()]
 
