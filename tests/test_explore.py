@@ -106,3 +106,13 @@ def test_hot_key_split_join_equals_broadcast_join(spark, sf001, monkeypatch):
     assert_same_rows(got, expected)
     left = joins.split_hot_key_join(lines, households, "hshd_num", "left")
     assert left.count() == lines.count()
+
+
+def test_export_pages_equal_served_pages(spark, sf001, scratch):
+    listing = _listing(spark, sf001)
+    out = ops.explore_export(listing, f"{scratch}/export")
+    exported = spark.read.parquet(out).where("page_num = 2").orderBy("row_in_page").toPandas()
+    served = ops.explore_page(listing, "HSHD_NUM", 2).orderBy("row_pos").toPandas()
+    assert list(exported["row_in_page"]) == list(range(1, 1001))
+    assert_same_rows(exported.drop(columns=["page_num", "row_in_page"]),
+                     served.drop(columns=["row_pos"]), ordered=True)

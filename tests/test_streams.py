@@ -133,3 +133,15 @@ def test_landing_folder_stream_loads_real_files(spark, sf001, scratch):
     assert out.count() == appended > 0
     streamed = current_dimension(spark, f"{scratch}/out", "households", hh)
     assert_same_rows(streamed.toPandas(), spark.read.parquet(upload.households_path).toPandas())
+
+
+def test_replayed_snapshot_write_changes_nothing(spark, sf0001, scratch):
+    from cartwise.streaming.snapshots import SnapshotLog
+    log = SnapshotLog(spark, f"{scratch}/log")
+    base = tables.households(spark, sf0001)
+    assert log.latest_before(5) is None
+    log.write(0, base)
+    log.write(1, base.where("hshd_num > 10"))
+    log.write(1, base.where("hshd_num > 10"))  # the same batch replayed
+    assert log.latest_before(None) == 1 and log.latest_before(1) == 0
+    assert log.current(base).count() == base.where("hshd_num > 10").count()
