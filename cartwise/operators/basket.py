@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwise.functions.labels import association_label, fixed_places
 from cartwise.functions.text import trim_label, unordered_pair
 from cartwise.operators.joins import bounded_broadcast
 
@@ -266,3 +267,12 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     return per_basket.groupBy("year", "week_num", "basket_lines").agg(
         F.count(F.lit(1)).alias("baskets")
     )
+
+
+def association_chart(top: DataFrame) -> DataFrame:
+    """The association chart's bars: rank, 'predictor → target' label, the
+    coefficient and its three-decimal text."""
+    return top.select(
+        "rank", association_label("predictor", "target_commodity").alias("label"),
+        "coefficient", fixed_places("coefficient", 3).alias("coefficient_text"),
+    )

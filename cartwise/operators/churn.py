@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
+from cartwise.functions.labels import household_label
 from cartwise.operators.ordering import number_rows
 from cartwise.session import checkpoint_root
 
@@ -275,7 +276,7 @@ def risk_bands(scores: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> Dat
     p = F.round(F.col("churn_prob"), 2)
     return scores.select(
         "hshd_num",
-        F.concat(F.lit("HH "), F.col("hshd_num").cast("string")).alias("label"),
+        household_label("hshd_num").alias("label"),
         F.when(p > threshold, p).alias("high"),
         F.when(~(p > threshold), p).alias("low"),
     )

@@ -72,6 +72,12 @@ def top_associations(spark: SparkSession, root: str) -> DataFrame:
     return ops.top_associations(ops.dedupe_association_pairs(_top_predictors(spark, root)))
 
 
+def association_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's association bars with their labels and rounded coefficients."""
+    return ops.association_chart(ops.top_associations(
+        ops.dedupe_association_pairs(_top_predictors(spark, root))))
+
+
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Baskets per week by number of lines: a health check of the basket model's input."""
     return ops.basket_size_distribution(tables.purchase_lines(spark, root))

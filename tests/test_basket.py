@@ -137,3 +137,10 @@ def test_result_independent_of_basket_order(spark, sf001):
     a = ops.regression_coefficients(lines, products).toPandas()
     b = ops.regression_coefficients(lines.repartition(7, "product_num"), products).toPandas()
     assert_same_rows(a, b, rel=1e-9)
+
+
+def test_association_chart_labels(spark):
+    top = spark.createDataFrame([(1, "DAIRY", "MILK", 0.14505074)],
+                                "rank int, target_commodity string, predictor string, coefficient double")
+    row = ops.association_chart(top).first()
+    assert (row.label, row.coefficient_text) == ("MILK → DAIRY", "0.145")
