@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.functions.labels import household_label
-from cartwise.operators.ordering import number_rows
+from cartwise.operators.ordering import number_rows, top_k
 from cartwise.session import checkpoint_root
 
 CHURN_DAYS = 90
@@ -113,7 +113,7 @@ def churn_features(lines: DataFrame, households: DataFrame,
 def transaction_cap(lines: DataFrame, n: int = CAP_ROWS) -> DataFrame:
     """Optional small input: the first n lines in a fixed total order (a top-k)."""
     order = [F.col(c).asc_nulls_first() for c in schemas.TRANSACTION_COLUMNS]
-    return lines.orderBy(*order).limit(n)
+    return top_k(lines, order, n)
 
 
 def holdout_bucket(hshd: Column, seed: int = SEED) -> Column:

@@ -116,3 +116,18 @@ def test_export_pages_equal_served_pages(spark, sf001, scratch):
     assert list(exported["row_in_page"]) == list(range(1, 1001))
     assert_same_rows(exported.drop(columns=["page_num", "row_in_page"]),
                      served.drop(columns=["row_pos"]), ordered=True)
+
+
+def test_top_k_in_rounds_equals_plain_top_k(spark, sf001, monkeypatch):
+    from cartwise.operators import ordering
+    listing = _listing(spark, sf001).repartition(40)
+    order = ops.sort_order("COMMODITY")
+    plain = listing.orderBy(*order).limit(1500).toPandas()
+    monkeypatch.setattr(ordering, "MERGE_ROWS", 5000)
+    monkeypatch.setattr(ordering, "FAN_IN", 4)
+    narrowed = ordering.top_k(listing, order, 1500)
+    assert_same_rows(narrowed.orderBy(*order).toPandas(), plain, ordered=True)
+    page = ops.explore_page(listing, "COMMODITY", 2).orderBy("row_pos").toPandas()
+    monkeypatch.setattr(ordering, "MERGE_ROWS", 10**9)
+    direct = ops.explore_page(listing, "COMMODITY", 2).orderBy("row_pos").toPandas()
+    assert_same_rows(page, direct, ordered=True)
