@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from cartwise.llm.words import IS_SPACE, text_bytes
 
 # Distinct pieces that a Python process remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 0x20) >= ord("a")) & ((_ASCII | 0x20) <= ord("z"))
 _MARK = (_ASCII > 0x20) & (_ASCII < 0x7F) & ~_LETTER & ~((_ASCII >= 0x30) & (_ASCII <= 0x39))

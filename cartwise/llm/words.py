@@ -21,7 +21,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text that one step handles; a longer single text is a step of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 @dataclass
