@@ -105,10 +105,11 @@ class SubwordEncoder:
                 found[i] = [token.id for token in merge(text)]
             else:
                 others.append(i)
-        coded = self.tokenizer.encode_batch_fast(
-            [pieces[i].decode("utf-8") for i in others], add_special_tokens=False)
-        for i, encoding in zip(others, coded):
-            found[i] = encoding.ids
+        for start in range(0, len(others), 1000):  # an encoding takes far more than its ids
+            few = others[start:start + 1000]
+            for i, encoding in zip(few, self.tokenizer.encode_batch_fast(
+                    [pieces[i].decode("utf-8") for i in few], add_special_tokens=False)):
+                found[i] = encoding.ids
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
 

@@ -74,8 +74,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash the lower-cased words of every text."""
+def split_words(texts: pa.Array, lower: bool = True) -> Words:
+    """Find and hash the words of every text, by default with A-Z in lower case."""
     data, edges = text_bytes(texts)
     inside = ~IS_SPACE[data]
     first = inside.copy()
@@ -92,7 +92,8 @@ def split_words(texts: pa.Array) -> Words:
     powers = np.full(int(lengths.max()), _BASE)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    chars = LOWER[data[inside]].astype(np.uint64) + np.uint64(1)
+    chars = data[inside]
+    chars = (LOWER[chars] if lower else chars).astype(np.uint64) + np.uint64(1)
     starts = np.cumsum(lengths) - lengths
     chars *= powers[np.arange(len(chars)) - np.repeat(starts, lengths)]
     return Words(mix(np.add.reduceat(chars, starts)), bounds, begin, end, data, edges)
