@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import packing, token_files
+from cartwise.llm import packing, repetition, token_files
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
 
@@ -25,3 +25,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2048 ids: one row per piece, without its ids."""
     return packing.pack_documents(documents(spark, root), tokenizer_path("byte_bpe_50k.json")) \
         .drop("input_ids")
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by its repeated text; the measures stand beside the verdict."""
+    return repetition.judge_repetition(documents(spark, root)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_covered", "longest_repeat")
