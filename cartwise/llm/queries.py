@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import packing, repetition, token_files
+from cartwise.llm import near_duplicates, packing, repetition, token_files
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
 
@@ -32,3 +32,8 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
     return repetition.judge_repetition(documents(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_covered", "longest_repeat")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents by near duplicates; the first of each group is kept."""
+    return near_duplicates.near_duplicates(documents(spark, root))

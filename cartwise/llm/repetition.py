@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.llm.words import IS_SPACE, Words, run_starts, runs, split_words, text_slices
 
@@ -161,9 +162,7 @@ def judge_repetition(docs: DataFrame, max_covered: float = MAX_COVERED,
                     rows = rows.append_column(name, pa.array(values, pa.int64()))
                 yield rows
 
-    schema = docs.schema
-    for name in MEASURES:
-        schema = schema.add(name, "long")
+    schema = T.StructType([*docs.schema, *(T.StructField(name, T.LongType()) for name in MEASURES)])
     n_words = F.col("n_words")
     return (
         docs.mapInArrow(add_measures, schema)

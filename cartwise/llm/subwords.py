@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from cartwise.llm.words import IS_SPACE, text_bytes
 
 # Distinct pieces that a Python process remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 0x20) >= ord("a")) & ((_ASCII | 0x20) <= ord("z"))
 _MARK = (_ASCII > 0x20) & (_ASCII < 0x7F) & ~_LETTER & ~((_ASCII >= 0x30) & (_ASCII <= 0x39))
@@ -39,6 +39,7 @@ class SubwordEncoder:
     """Encodes Arrow text arrays with one tokenizer."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         first = self.tokenizer.encode("A", add_special_tokens=False).tokens[0]
