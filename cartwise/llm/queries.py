@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.llm import near_duplicates, packing, repetition, token_files
+from cartwise.llm import (
+    extraction, licenses, near_duplicates, packing, repetition, token_files,
+)
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
 
@@ -37,3 +39,13 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents by near duplicates; the first of each group is kept."""
     return near_duplicates.near_duplicates(documents(spark, root))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names, and how freely they let it be used."""
+    return licenses.scan_licenses(documents(spark, root))
