@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.llm import (
-    extraction, licenses, near_duplicates, packing, repetition, token_files,
+    decontamination, extraction, licenses, near_duplicates, packing, personal_data, repetition,
+    token_files,
 )
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
@@ -49,3 +51,29 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licences that every document names, and how freely they let it be used."""
     return licenses.scan_licenses(documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items: one row per document and item."""
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    return decontamination.add_leaks(documents(spark, root).select("doc_id", "text"), benchmark) \
+        .select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts, and the spans as text."""
+    found = personal_data.find_personal_data(documents(spark, root).select("doc_id", "text"))
+    checked = F.filter("spans", lambda s: s.valid & (s.kind != "secret"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("checked", lambda s: s.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    return found.withColumn("checked", checked).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(F.col("checked")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
