@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import (
-    decontamination, extraction, licenses, near_duplicates, packing, personal_data, repetition,
-    token_files,
+    decontamination, extraction, language_id, licenses, near_duplicates, packing,
+    personal_data, repetition, token_files,
 )
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
@@ -53,6 +53,18 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
     return licenses.scan_licenses(documents(spark, root))
 
 
+def fold(folds: int) -> Column:
+    """Fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = documents(spark, root).withColumn("held_out", F.coalesce(fold(4) == 2, F.lit(True)))
+    return language_id.identify(docs, ~F.col("held_out")) \
+        .select("doc_id", "held_out", "lang_pred", "score")
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items: one row per document and item."""
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
