@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm import (
     decontamination, extraction, language_id, licenses, near_duplicates, packing,
-    personal_data, repetition, token_files,
+    personal_data, repetition, scoring, token_files,
 )
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
@@ -89,3 +89,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         F.sha2(listed(F.col("checked")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, learned from four fifths of them."""
+    return scoring.score_texts(documents(spark, root), F.coalesce(fold(5) == 1, F.lit(True)),
+                               tokenizer_path("word_bpe_49k.json"))
