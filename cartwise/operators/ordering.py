@@ -53,36 +53,27 @@ def number_rows(df: DataFrame, order: list[Column], pos_col: str = "row_pos") ->
     return numbered.drop(_PART, _MONO, _OFFSET)
 
 
-# A top-k merges each partition's best k rows in one task; above this many
-# rows it first narrows them in rounds (see :func:`top_k`).
-MERGE_ROWS = 1_000_000
-# Partitions folded into one per narrowing round.
-FAN_IN = 64
+# Tasks that merge the partitions' best rows before the last one does.
+MERGE_TASKS = 64
 _LOW_33_BITS = (1 << 33) - 1
 
 
+def _best_of_partitions(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each partition."""
+    return (df.sortWithinPartitions(*order)
+            .withColumn("_cw_i", F.monotonically_increasing_id().bitwiseAND(_LOW_33_BITS))
+            .where(F.col("_cw_i") < k).drop("_cw_i"))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The rows at the first ``k`` positions of ``order`` (identical ties aside).
 
-    A plain ``orderBy().limit(k)`` sends every partition's best ``k`` rows to
-    one task, which on a table of many thousand partitions is too much for
-    one task. Here, while partitions x k exceeds ``MERGE_ROWS``, each partition
-    is sorted locally and cut to its first ``k`` rows (its position comes from
-    ``monotonically_increasing_id``), and ``FAN_IN`` partitions are folded into
-    one without a shuffle; the last round is an ordinary top-k.
+    A plain ``orderBy().limit(k)`` sends every partition's best ``k`` rows to one task.
+    Here ``MERGE_TASKS`` tasks narrow them first, so the last one gets as many rows
+    however many partitions there are.
     """
-    current = df
-    parts = current.rdd.getNumPartitions()
-    while parts > 1 and parts * k > MERGE_ROWS:
-        parts = max(1, parts // FAN_IN)
-        current = (
-            current.sortWithinPartitions(*order)
-            .withColumn("_cw_i", F.monotonically_increasing_id().bitwiseAND(_LOW_33_BITS))
-            .where(F.col("_cw_i") < k)
-            .drop("_cw_i")
-            .coalesce(parts)
-        )
-    return current.orderBy(*order).limit(k)
+    merged = _best_of_partitions(df, order, k).repartition(MERGE_TASKS)
+    return _best_of_partitions(merged, order, k).orderBy(*order).limit(k)
 
 
 def slice_in_order(df: DataFrame, order: list[Column], start: int, count: int,
