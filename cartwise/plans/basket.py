@@ -8,8 +8,11 @@ from pyspark.sql import types as T
 from cartwise.operators import basket as ops
 from cartwise.session import work_path
 from cartwise.sources import tables
+from cartwise.sources.results import new_result_path
 from cartwise.sources.sinks import read_csv_result, write_csv_result
 
+# Name and columns of the basket job's stored result.
+RESULT = "commodity_correlations"
 ASSOCIATION_SCHEMA = T.StructType([
     T.StructField("target_commodity", T.StringType()),
     T.StructField("predictor", T.StringType()),
@@ -93,8 +96,8 @@ def run_basket_job(spark: SparkSession, root: str, result_path: str) -> DataFram
 
 
 def basket_association_job(spark: SparkSession, root: str) -> DataFrame:
-    """The basket job writing its result file to a fresh work folder."""
-    return run_basket_job(spark, root, work_path(spark, "commodity_correlations"))
+    """The basket job storing its result for the reports."""
+    return run_basket_job(spark, root, new_result_path(spark, root, RESULT))
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.operators import churn as ops
-from cartwise.session import work_path
 from cartwise.sources import tables
+from cartwise.sources.results import new_result_path
 from cartwise.sources.sinks import write_csv_result
 
+# Name and columns of the churn job's stored result.
+RESULT = "at_risk_customers"
+RESULT_SCHEMA = (
+    T.StructType()
+    .add("hshd_num", T.LongType()).add("total_spend", T.DecimalType(22, 2))
+    .add("total_visits", T.LongType()).add("days_since_last_purchase", T.IntegerType())
+    .add("loyalty_flag", T.IntegerType()).add("churned", T.IntegerType())
+    .add("churn_prob", T.DoubleType()).add("churn_risk", T.IntegerType())
+)
+
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
     return ops.churn_features(tables.purchase_lines(spark, root), tables.households(spark, root))
@@ -91,8 +102,8 @@ def run_churn_job(spark: SparkSession, root: str, result_path: str,
 
 
 def churn_job(spark: SparkSession, root: str) -> DataFrame:
-    """The churn job writing its at-risk list to a fresh work folder."""
-    return run_churn_job(spark, root, work_path(spark, "at_risk_customers"))
+    """The churn job storing its at-risk list for the reports."""
+    return run_churn_job(spark, root, new_result_path(spark, root, RESULT))
 
 
 HOUSEHOLD_FEATURES_SQL = """
