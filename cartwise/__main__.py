@@ -13,9 +13,11 @@ import argparse
 import inspect
 import sys
 
-from cartwise.plans import basket, churn, dimensions, engagement, explore, ingest, models, streams
+from cartwise.plans import (
+    basket, churn, dimensions, engagement, explore, ingest, models, reports, streams,
+)
 
-JOB_MODULES = (engagement, explore, basket, churn, models, dimensions, ingest, streams)
+JOB_MODULES = (engagement, explore, basket, churn, models, reports, dimensions, ingest, streams)
 
 
 def available_jobs() -> dict:
