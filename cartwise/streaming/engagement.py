@@ -23,13 +23,15 @@ batch reproduces the same result.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.streaming.snapshots import SnapshotLog
 
 WEEK = ["year", "week_num"]
+# Tasks that share the writing of one week.
+WEEK_WRITERS = 8
 WEEKLY_STATE = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("week_num", T.IntegerType()),
@@ -46,6 +48,11 @@ SEEN = T.StructType([
 ])
 
 
+def week_code() -> Column:
+    """A line's week as one number, year * 100 + week."""
+    return F.col("year") * 100 + F.col("week_num")
+
+
 def household_week_totals(lines: DataFrame) -> DataFrame:
     """Per (week, household-or-null): summed spend and whether any spend is non-null."""
     return lines.groupBy(*WEEK, "hshd_num").agg(
@@ -54,14 +61,16 @@ def household_week_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _seen_before(spark: SparkSession, seen_dir: str, batch_id: int) -> DataFrame:
+def _seen_before(spark: SparkSession, seen_dir: str, batch_id: int, weeks: list[int]
+                 ) -> DataFrame:
+    """Household-weeks that earlier batches saw in ``weeks`` (year * 100 + week)."""
     try:
         seen = spark.read.schema(SEEN).parquet(seen_dir)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":  # nothing seen yet
             raise
         seen = spark.createDataFrame([], SEEN)
-    return (seen.where(F.col("batch_id") < batch_id)
+    return (seen.where((F.col("batch_id") < batch_id) & week_code().isin(weeks))
             .groupBy(*WEEK, "hshd_num").agg(F.max("has_spend").alias("had_spend")))
 
 
@@ -133,16 +142,20 @@ def run_weekly_stream(spark: SparkSession, lines: DataFrame, state_dir: str,
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         # Read the seen table once, before this batch adds to it.
+        totals = household_week_totals(batch).persist()
+        weeks = [row.week for row in totals.select(week_code().alias("week"))
+                 .where("week is not null").distinct().collect()]
         joined = classify_household_weeks(
-            household_week_totals(batch), _seen_before(spark, seen_dir, batch_id)
-        ).persist()
+            totals, _seen_before(spark, seen_dir, batch_id, weeks)).persist()
         joined.count()
         deltas, additions = batch_deltas(joined)
-        (additions.repartition(*WEEK).write.mode("overwrite").partitionBy(*WEEK)
+        (additions.repartition(*WEEK, F.pmod(F.hash("hshd_num"), F.lit(WEEK_WRITERS)))
+         .write.mode("overwrite").partitionBy(*WEEK)
          .parquet(f"{seen_dir}/batch_id={batch_id}"))
         previous = log.read(log.latest_before(batch_id), empty)
         log.write(batch_id, fold_deltas(previous, deltas))
         joined.unpersist()
+        totals.unpersist()
 
     query = (
         lines.writeStream.foreachBatch(fold)
