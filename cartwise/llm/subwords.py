@@ -80,7 +80,7 @@ class SubwordEncoder:
         known = self.known
         new = [p for p in pieces if p not in known]
         if new:
-            ids, counts = self._encode_pieces(new)
+            ids, counts = self.encode_pieces(new)
             used = int(self.starts[-1])
             if used + len(ids) > len(self.ids):
                 self.ids = np.append(self.ids, np.zeros(used + len(ids), np.int32))
@@ -89,7 +89,7 @@ class SubwordEncoder:
             known.update(zip(new, range(len(known), len(known) + len(new))))
         return np.fromiter((known[p] for p in pieces), np.int64, len(pieces))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces and their number per piece.
 
         ASCII letters, the bulk of most vocabularies, need none of the tokenizer's

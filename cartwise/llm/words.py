@@ -99,6 +99,16 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(mix(np.add.reduceat(chars, starts)), bounds, begin, end, data, edges)
 
 
+def word_texts(words: Words, which: np.ndarray) -> pa.Array:
+    """The words at the places ``which``, with A-Z in lower case."""
+    begin = words.begin[which]
+    lengths = words.end[which] - begin
+    offsets = np.append(0, np.cumsum(lengths))
+    chars = words.data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], lengths)]
+    return pa.Array.from_buffers(pa.string(), len(which), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(LOWER[chars])])
+
+
 def runs(values: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all runs of ``length`` consecutive values (order counts)."""
     count = max(0, len(values) - length + 1)
