@@ -21,7 +21,7 @@ REMEMBERED_PIECES = 250_000
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 0x20) >= ord("a")) & ((_ASCII | 0x20) <= ord("z"))
 _MARK = (_ASCII > 0x20) & (_ASCII < 0x7F) & ~_LETTER & ~((_ASCII >= 0x30) & (_ASCII <= 0x39))
-_ENCODERS: dict[str, SubwordEncoder] = {}
+_ENCODERS: dict[tuple[str, int], SubwordEncoder] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,7 +38,8 @@ def read_tokenizer(path: str) -> str:
 class SubwordEncoder:
     """Encodes Arrow text arrays with one tokenizer."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_PIECES):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
@@ -50,7 +51,7 @@ class SubwordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 20, np.int32)
+        self.ids = np.zeros(4 * self.remembered, np.int32)
         self.starts = np.zeros(1, np.int64)  # piece i has the ids starts[i] .. starts[i + 1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +76,7 @@ class SubwordEncoder:
 
     def _learn(self, pieces: list[bytes]) -> np.ndarray:
         """Place of every piece among the remembered ones; new pieces are encoded."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if len(self.known) > self.remembered:
             self._forget()
         known = self.known
         new = [p for p in pieces if p not in known]
@@ -131,8 +132,9 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def encoder(definition: str) -> SubwordEncoder:
+def encoder(definition: str, remembered: int = REMEMBERED_PIECES) -> SubwordEncoder:
     """This process's encoder for a tokenizer, kept from task to task."""
-    if definition not in _ENCODERS:
-        _ENCODERS[definition] = SubwordEncoder(definition)
-    return _ENCODERS[definition]
+    key = definition, remembered
+    if key not in _ENCODERS:
+        _ENCODERS[key] = SubwordEncoder(definition, remembered)
+    return _ENCODERS[key]
