@@ -5,9 +5,12 @@ characters of text per node, and punctuation marks per node. Content sits on pat
 with long, punctuated nodes; menus and link lists sit on paths with many short ones. Both
 ratios are smoothed along the page, so that a short paragraph between long ones keeps their
 weight, fused by multiplication, and compared with a threshold from their spread.
+The selected nodes show which element holds the article. All else in that element belongs to
+it too, short list items and table cells included, except links before and after the text.
 
 Elements that never hold an article (menus, forms, scripts, comments and the like, by
-element name or by the words of their class and id) are left out beforehand.
+element name or by the words of their class and id) are left out beforehand. One that is
+only named so, but wraps the article, stays.
 
 Defined results: a null or blank page has an empty text; unclosed and misnested elements are
 read as browsers do for paragraphs and lists; rows with null or repeated ``page_id`` are
@@ -17,6 +20,7 @@ extracted like any other; an empty table gives no rows.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -53,11 +57,17 @@ WEIGHTS = np.array([0.4, 0.24, 0.06])
 THRESHOLD = 0.2
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：¿¡]")
 _WORDS = re.compile(r"[a-z]+|[0-9]+")
+# Class names that tell of something elsewhere on the page, or of its absence.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|not|with|without|hide|show)[-_]\S+")
+# Elements whose text counts at the edges of an article that has no element of its own.
+TEXT_ELEMENTS = frozenset("p li dt dd td th pre blockquote figcaption caption".split())
 
 
 @dataclass
 class Block:
     path: str
+    inside: list[int]  # numbers of the elements around it, from the root
+    named: list[int]   # those of them whose class or id names no content
     parts: list[str] = field(default_factory=list)
     linked: int = 0  # characters inside links
 
@@ -68,7 +78,9 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []  # element name, and whether to skip inside
+        # Element name, whether to skip inside, number, and whether its class names no content.
+        self.open: list[tuple[str, bool, int, bool]] = []
+        self.elements = 0
         self.current: Block | None = None
         self.links = 0
 
@@ -87,20 +99,23 @@ class BlockParser(HTMLParser):
             if self.open[-1][0] in closes or self.open[-1][0] == "p" and tag in ENDS_PARAGRAPH:
                 self.open.pop()
         skip = bool(self.open and self.open[-1][1]) or tag in NEVER_CONTENT \
-            or (tag not in ("html", "body", "article", "main") and self._names_no_content(attrs)) \
-            or (tag == "header" and not any(name in ("article", "main") for name, _ in self.open))
-        self.open.append((tag, skip))
+            or any(name == "hidden" for name, _ in attrs) \
+            or (tag == "header" and not any(e[0] in ("article", "main") for e in self.open))
+        named = tag not in ("html", "body", "article", "main") and self._names_no_content(attrs)
+        self.elements += 1
+        self.open.append((tag, skip, self.elements, named))
 
     @staticmethod
     def _names_no_content(attrs: list) -> bool:
         return any(name in ("class", "id", "role") and value
-                   and not NEVER_CONTENT_WORDS.isdisjoint(_WORDS.findall(value.lower()))
+                   and not NEVER_CONTENT_WORDS.isdisjoint(_WORDS.findall(
+                       _ABOUT_OTHERS.sub("", value.lower())))
                    or name == "hidden" for name, value in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        names = [name for name, _ in self.open]
+        names = [e[0] for e in self.open]
         if tag in names:
             del self.open[len(names) - 1 - names[::-1].index(tag):]
             self.current = None
@@ -111,7 +126,8 @@ class BlockParser(HTMLParser):
         if self.current is None:
             if not data.strip():
                 return
-            self.current = Block("/".join(name for name, _ in self.open))
+            self.current = Block("/".join(e[0] for e in self.open), [e[2] for e in self.open],
+                                 [e[2] for e in self.open if e[3]])
             self.blocks.append(self.current)
         self.current.parts.append(data)
         if self.links:
@@ -144,15 +160,61 @@ def select_content(blocks: list[Block], texts: list[str]) -> np.ndarray:
     return np.where(heading & (own > 0), after >= 0, chosen)
 
 
+def outside_boilerplate(blocks: list[Block], texts: list[str]) -> list[bool]:
+    """Which blocks are in no element named as boilerplate, unless it wraps the article.
+
+    Such a wrapper holds much of the page's text, and the page's title if there is one.
+    """
+    sizes: Counter[int] = Counter()
+    titled, title_elsewhere = set(), False
+    for block, text in zip(blocks, texts):
+        for element in block.named:
+            sizes[element] += len(text) - block.linked
+        if re.search(r"(^|/)h1$", block.path):
+            titled.update(block.named)
+            title_elsewhere |= not block.named
+    total = sum(len(t) - b.linked for b, t in zip(blocks, texts))
+    wrappers = {e for e, size in sizes.items() if e in titled and 3 * size > total
+                or not titled and not title_elsewhere and 2 * size > total}
+    return [wrappers.issuperset(block.named) for block in blocks]
+
+
+def fill_article(blocks: list[Block], texts: list[str], chosen: np.ndarray) -> np.ndarray:
+    """Add the other blocks of the element that holds the chosen ones."""
+    at = np.flatnonzero(chosen)
+    if len(at) == 0:
+        return chosen
+    # The deepest element with nearly all chosen text; a stray block elsewhere doesn't widen it.
+    held: Counter[int] = Counter()
+    for i in at:
+        held.update(dict.fromkeys(blocks[i].inside, len(texts[i])))
+    total = sum(len(texts[i]) for i in at)
+    article = max((e for e, size in held.items() if 10 * size >= 9 * total), default=0)
+    within = [i for i in at if not article or article in blocks[i].inside]
+    result = chosen.copy()
+    for i, block in enumerate(blocks):
+        if article and article not in block.inside:
+            continue
+        names = block.path.split("/")
+        own = names[block.inside.index(article)] not in ("html", "body") if article else False
+        linked = block.linked >= len(texts[i])
+        result[i] |= within[0] < i < within[-1] or not linked and (
+            own or not TEXT_ELEMENTS.isdisjoint(names))
+    return result
+
+
 def main_text(html: str | None) -> str:
     """The article text of a page, its blocks separated by an empty line."""
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
     texts = [" ".join("".join(b.parts).split()) for b in parser.blocks]
+    kept = outside_boilerplate(parser.blocks, texts)
+    blocks = [block for block, keep in zip(parser.blocks, kept) if keep]
+    texts = [text for text, keep in zip(texts, kept) if keep]
     if not texts:
         return ""
-    chosen = select_content(parser.blocks, texts)
+    chosen = fill_article(blocks, texts, select_content(blocks, texts))
     return "\n\n".join(text for text, keep in zip(texts, chosen) if keep and text)
 
 
