@@ -168,7 +168,7 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Network | None:
     """Train a network on ``sample`` documents per language of ``docs`` (text, lang).
 
     The sample is one text from each of ``sample`` hash buckets of every language, so finding
-    it takes one aggregation, however large the corpus.
+    it takes one aggregation, however large the corpus. Copies of a text count once.
     """
     known = docs.where("text is not null and lang is not null and length(text) > 0") \
         .select("text", "lang", F.xxhash64("lang", "text").alias("key"))
@@ -190,7 +190,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Network | None:
                      pa.array([cut[i].tobytes() for i in keep], pa.binary())],
                     names=["lang", "bytes"])
 
-    found = known.join(F.broadcast(chosen.select("key")), "key").select("text", "lang") \
+    found = known.join(F.broadcast(chosen.select("key")), "key") \
+        .dropDuplicates(["key"]).select("text", "lang") \
         .mapInArrow(windows, "lang string, bytes binary").orderBy("lang", "bytes").toArrow()
     if found.num_rows == 0:
         return None
