@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm import (
     decontamination, extraction, language_id, licenses, near_duplicates, packing,
-    personal_data, repetition, scoring, token_files,
+    personal_data, repetition, scoring, simhash, token_files, variants, whitening,
 )
 from cartwise.llm.subwords import tokenizer_path
 from cartwise.session import work_path
@@ -95,3 +95,18 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document, learned from four fifths of them."""
     return scoring.score_texts(documents(spark, root), F.coalesce(fold(5) == 1, F.lit(True)),
                                tokenizer_path("word_bpe_49k.json"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints are nearly equal."""
+    return simhash.simhash_groups(documents(spark, root))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of all documents, each with the more frequent word that it stands for."""
+    return variants.spelling_variants(documents(spark, root))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All usable embeddings on their eight main axes, scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
