@@ -7,7 +7,8 @@
    one surplus and then one deficit passes every pair of near words, and each just once.
 3. The upper levels of the trie divide the work: a word goes to its own branch as a leaf, and
    to every branch that its budget reaches as a search, which goes on there with what is left.
-   Full branches are divided into parts, each of which all searches of the branch pass.
+   In full branches the leaves and the searches are both divided into parts, and each part of
+   the leaves meets each part of the searches in a trie of its own.
 4. The words on the leaves reached are compared letter by letter.
 
 Defined results: a null text has no words; a null ``doc_id`` counts as an empty text where
@@ -45,7 +46,7 @@ GROUP = {letter: i for i, letter in enumerate(SINGLE_LETTERS)} | {
 LEVELS = len(SINGLE_LETTERS) + OTHER_GROUPS
 # Levels of the trie that divide the work, words of a part, and words of a leaf.
 UPPER_LEVELS = 3
-PART_WORDS = 50_000
+PART_WORDS = 20_000
 LEAF_WORDS = 8
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
@@ -116,10 +117,11 @@ def in_parts(words: DataFrame) -> DataFrame:
         for changes, spent in reached(UPPER_LEVELS)]))).select("word", "n", "way.*")
     parts = leaves.groupBy("branch").agg(
         F.ceil(F.count("*") / PART_WORDS).cast("int").alias("parts"))
-    own = F.array(F.pmod(F.xxhash64("word"), "parts").cast("int"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    own, every = F.pmod(F.xxhash64("word"), "parts"), F.sequence(F.lit(0), F.col("parts") - 1)
+    as_leaf = F.transform(every, lambda other: own * F.col("parts") + other)
+    as_search = F.transform(every, lambda other: other * F.col("parts") + own)
     return (leaves.unionByName(searches).join(parts, "branch")
-            .withColumn("part", F.explode(F.when(F.col("spent") < 0, own).otherwise(every)))
+            .withColumn("part", F.explode(F.when(F.col("spent") < 0, as_leaf).otherwise(as_search)))
             .select("branch", "part", "spent", "word", "n"))
 
 
