@@ -28,13 +28,13 @@ from pyspark.sql import types as T
 
 from cartwise.functions.labels import association_label, fixed_places
 from cartwise.functions.text import trim_label, unordered_pair
-from cartwise.operators.joins import bounded_broadcast
 
 TARGETS = 3
 PREDICTORS = 10
-# Each task holds a K x K count matrix and the driver solves a K x K system;
-# refuse label sets beyond this (3,000 labels: 72 MB of counts per task).
-MAX_COMMODITIES = 3000
+# A task counts pairs of commodities in square blocks with so many labels a side, and holds
+# so many blocks at once. Only the driver, which solves the equations, has all counts.
+BLOCK_LABELS = 1024
+HELD_BLOCKS = 16
 # Rounding used for ranking coefficients, so that float noise cannot reorder ties.
 RANK_DECIMALS = 6
 
@@ -57,11 +57,12 @@ def product_commodities(products: DataFrame) -> DataFrame:
     return trimmed.where(F.col("commodity").isNotNull() & (F.col("commodity") != ""))
 
 
-def basket_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+def basket_lines(lines: DataFrame, products: DataFrame, *keep: str) -> DataFrame:
     """(basket_num, commodity) for every line with a basket and a known, labelled product."""
-    facts = lines.select("basket_num", "product_num").where(F.col("basket_num").isNotNull())
-    labels = bounded_broadcast(product_commodities(products))
-    return facts.join(labels, "product_num").select("basket_num", "commodity")
+    facts = lines.select("basket_num", "product_num", *keep) \
+        .where(F.col("basket_num").isNotNull())
+    return facts.join(product_commodities(products), "product_num") \
+        .select("basket_num", "commodity", *keep)
 
 
 def basket_matrix(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -91,44 +92,58 @@ def top_commodities(lines: DataFrame, products: DataFrame, k: int = TARGETS) ->
     return _rank_support(commodity_support(lines, products), k)
 
 
-def _partial_gram(k: int, chunk_rows: int):
-    """Per task: co-occurrence counts of the task's basket sets, upper triangle.
+def _presence(rows: np.ndarray, labels: np.ndarray, count: int, block: int, size: int
+              ) -> np.ndarray:
+    """Which of ``count`` baskets hold which labels of a block; baskets are rows."""
+    own = labels // size == block
+    presence = np.zeros((count, size), dtype=np.float32)
+    presence[rows[own], labels[own] % size] = 1.0
+    return presence
+
+
+def _partial_counts(size: int, held: int, chunk_rows: int = 4096):
+    """Per task: in how many of its baskets two labels meet, for labels i <= j.
 
-    Row (-1, -1) carries the number of baskets the task saw.
+    Counts are summed in blocks of ``size`` x ``size`` labels. When more than ``held`` blocks
+    are in use, their counts are handed on, so memory doesn't grow with the labels. Row
+    (-1, -1) carries the number of baskets.
     """
+    def rows_of(blocks: dict[tuple[int, int], np.ndarray], baskets: int) -> pd.DataFrame:
+        parts = [(np.array([-1]), np.array([-1]), np.array([baskets]))]
+        for (a, b), counts in blocks.items():
+            i, j = np.nonzero(np.triu(counts) if a == b else counts)
+            parts.append((i + a * size, j + b * size, counts[i, j]))
+        i, j, n = map(np.concatenate, zip(*parts))
+        return pd.DataFrame({"i": i.astype(np.int32), "j": j.astype(np.int32),
+                             "n": n.astype(np.int64)})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((k, k), dtype=np.int64)
+        blocks: dict[tuple[int, int], np.ndarray] = {}
         baskets = 0
         for batch in batches:
-            sets = batch["items"]
-            baskets += len(sets)
-            for start in range(0, len(sets), chunk_rows):
-                part = sets.iloc[start:start + chunk_rows]
-                sizes = part.map(len).to_numpy()
-                if sizes.sum() == 0:
-                    continue
-                cols = np.concatenate(part.to_numpy()).astype(np.int64)
-                rows = np.repeat(np.arange(len(part)), sizes)
-                indicator = np.zeros((len(part), k), dtype=np.float32)
-                indicator[rows, cols] = 1.0
-                # Counts stay below 2**24 per chunk, so float32 products are exact.
-                gram += (indicator.T @ indicator).astype(np.int64)
-        i, j = np.nonzero(np.triu(gram))
-        out = pd.DataFrame({
-            "i": np.append(i, -1).astype(np.int32),
-            "j": np.append(j, -1).astype(np.int32),
-            "n": np.append(gram[i, j], baskets).astype(np.int64),
-        })
-        yield out
+            for start in range(0, len(batch), chunk_rows):
+                part = batch["items"].iloc[start:start + chunk_rows]
+                baskets += len(part)
+                labels = np.concatenate(part.to_numpy()).astype(np.int64)
+                rows = np.repeat(np.arange(len(part)), part.map(len).to_numpy())
+                used = np.unique(labels // size)
+                for a in used:
+                    one = _presence(rows, labels, len(part), a, size)
+                    for b in used[used >= a]:
+                        other = one if a == b else _presence(rows, labels, len(part), b, size)
+                        # Counts stay below 2**24 per chunk, so float32 products are exact.
+                        counts = (one.T @ other).astype(np.int64)
+                        blocks[a, b] = blocks[a, b] + counts if (a, b) in blocks else counts
+                        if len(blocks) > held:
+                            yield rows_of(blocks, 0)
+                            blocks = {}
+        yield rows_of(blocks, baskets)
     return run
 
 
 def commodity_vocabulary(products: DataFrame) -> list[str]:
     """Sorted distinct trimmed labels; small (bounded by the product dimension's labels)."""
     labels = product_commodities(products).select("commodity").distinct()
-    count = labels.count()
-    if count > MAX_COMMODITIES:
-        raise ValueError(f"{count} commodity labels exceed the limit of {MAX_COMMODITIES}")
     return [r.commodity for r in labels.orderBy("commodity").collect()]
 
 
@@ -145,23 +160,18 @@ def cooccurrence_counts(lines: DataFrame, products: DataFrame, vocabulary: list[
     )
     facts = lines.select("basket_num", "product_num").where(F.col("basket_num").isNotNull())
     sets = (
-        facts.join(bounded_broadcast(product_index), "product_num")
+        facts.join(product_index, "product_num")
         .groupBy("basket_num")
         .agg(F.collect_set("idx").alias("items"))
         .select("items")
     )
-    chunk_rows = max(256, min(8192, 16_000_000 // max(k, 1)))
-    partials = sets.mapInPandas(_partial_gram(k, chunk_rows), GRAM_SCHEMA)
-    totals = partials.groupBy("i", "j").agg(F.sum("n").alias("n")).collect()
+    partials = sets.mapInPandas(_partial_counts(BLOCK_LABELS, HELD_BLOCKS), GRAM_SCHEMA)
+    totals = partials.groupBy("i", "j").agg(F.sum("n").alias("n")).toArrow()
+    i, j, n = (totals[c].to_numpy() for c in ("i", "j", "n"))
+    pair = i >= 0
     gram = np.zeros((k, k), dtype=np.float64)
-    baskets = 0
-    for row in totals:
-        if row.i < 0:
-            baskets = int(row.n)
-        else:
-            gram[row.i, row.j] = row.n
-            gram[row.j, row.i] = row.n
-    return baskets, gram
+    gram[i[pair], j[pair]] = gram[j[pair], i[pair]] = n[pair]
+    return int(n[~pair].sum()), gram
 
 
 def solve_coefficients(baskets: int, gram: np.ndarray, vocabulary: list[str],
@@ -252,6 +262,22 @@ def top_associations(deduped: DataFrame, k: int = PREDICTORS) -> DataFrame:
     )
 
 
+def basket_commodity_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Baskets per week by their number of distinct commodities.
+
+    A basket counts once, in the earliest week that its lines carry.
+    """
+    week = F.struct("year", "week_num")
+    return (
+        basket_lines(lines, products, "year", "week_num")
+        .groupBy("basket_num", "commodity").agg(F.min(week).alias("week"))
+        .groupBy("basket_num").agg(F.count(F.lit(1)).alias("commodities"),
+                                   F.min("week").alias("week"))
+        .groupBy("week.year", "week.week_num", "commodities")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+
+
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """Baskets per week by their number of lines (repeats counted).
 

@@ -30,6 +30,7 @@ HIGH_RISK_THRESHOLD = 0.75
 TEST_PERCENT = 20
 SEED = 42
 TREES = 100
+FORECAST_DAYS = 91
 FEATURES = ["total_spend", "total_visits", "days_since_last_purchase", "loyalty_flag"]
 CAP_ROWS = 20_000
 
@@ -255,6 +256,73 @@ def churn_scores(features: DataFrame, seed: int = SEED, model: ChurnModel | None
     )
 
 
+def household_snapshots(lines: DataFrame, households: DataFrame, days: int = FORECAST_DAYS
+                        ) -> DataFrame:
+    """What was known of each household ``days`` before the latest purchase, and what is now.
+
+    One row per ``as_of`` date and household that had bought by then. ``churned`` says for the
+    past date whether the household has bought nothing since; for the latest it is null. Both
+    dates come from one pass over the lines.
+    """
+    latest = latest_purchase_date(lines)
+    past = latest and latest - dt.timedelta(days)
+
+    def known_at(date: dt.date | None) -> Column:
+        before = F.col("purchase") <= F.lit(date).cast("date")
+        return F.struct(
+            F.lit(date).cast("date").alias("as_of"),
+            F.coalesce(F.sum(F.when(before, F.col("spend"))), F.lit(0)).cast("decimal(22,2)")
+            .alias("total_spend"),
+            F.count_if(before).alias("total_visits"),
+            F.max(F.when(before, F.col("purchase"))).alias("last_purchase"))
+
+    bought = lines.where("hshd_num is not null and purchase is not null")
+    per_household = bought.groupBy("hshd_num").agg(
+        F.array(known_at(past), known_at(latest)).alias("known"), F.max("purchase").alias("last"))
+    stopped = (F.col("last") <= F.col("as_of")).cast("int")
+    return (
+        per_household.select("hshd_num", "last", F.inline("known")).where("total_visits > 0")
+        .join(loyalty_flag(households), "hshd_num", "left")
+        .select("as_of", "hshd_num", "total_spend", "total_visits",
+                F.datediff("as_of", "last_purchase").alias("days_since_last_purchase"),
+                "loyalty_flag", F.when(F.col("as_of") < F.lit(latest).cast("date"), stopped)
+                .alias("churned"),
+                (holdout_bucket(F.col("hshd_num")) < TEST_PERCENT).alias("is_test"))
+    )
+
+
+def forecast_churn(lines: DataFrame, households: DataFrame, days: int = FORECAST_DAYS
+                   ) -> DataFrame:
+    """Probability that a household buys nothing in the next ``days`` days.
+
+    The forest learns from the past snapshot alone, where the outcome is known and no feature
+    gives it away. It then scores the households of both snapshots.
+    """
+    checkpoint_root(lines.sparkSession)
+    known = household_snapshots(lines, households, days)
+    ready = model_ready(known).checkpoint()
+    model = train_churn_model(ready.where("churned is not null and not is_test"))
+    return model.probability(ready).select(*known.columns, "churn_prob")
+
+
+def forecast_report(forecast: DataFrame) -> DataFrame:
+    """Precision and recall of each class over the past test households."""
+    tested = forecast.where("churned is not null and is_test").select(
+        "churned", risk_flag(F.col("churn_prob")).alias("predicted"))
+    classes = tested.sparkSession.range(2).select(F.col("id").cast("int").alias("churned"))
+    predicted = tested.groupBy("predicted").agg(
+        F.count(F.lit(1)).alias("predicted_households"),
+        F.count_if(F.col("predicted") == F.col("churned")).alias("right"))
+    actual = tested.groupBy("churned").agg(F.count(F.lit(1)).alias("households"))
+    return (
+        classes.join(actual, "churned", "left")
+        .join(predicted.withColumnRenamed("predicted", "churned"), "churned", "left")
+        .select("churned", F.coalesce("households", F.lit(0)).alias("households"),
+                (F.col("right") / F.col("predicted_households")).alias("precision"),
+                (F.coalesce("right", F.lit(0)) / F.col("households")).alias("recall"))
+    )
+
+
 # Reports over scored households: any DataFrame with hshd_num and churn_prob
 # (plus total_spend and days_since_last_purchase where shown).
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise import schemas
-from cartwise.operators.joins import join_dimension
 from cartwise.operators.ordering import number_rows, slice_in_order
 
 PER_PAGE = 1000
@@ -35,10 +34,6 @@ TIE_BREAK = [
     "week_num", "year",
 ]
 
-# Above this many rows before the end of a page, pages are cut from a full
-# numbering instead of a per-partition top-k.
-TOP_K_PAGE_LIMIT = 100_000
-
 _DIGITS = re.compile(r"[0-9]+")
 _MAX_KEY = 2**63 - 1
 
@@ -57,11 +52,10 @@ def star_join(lines: DataFrame, households: DataFrame, products: DataFrame) -> D
     """Purchase lines inner-joined to households and products, 21 explore columns.
 
     Lines with a null or unknown household or product drop out; repeats stay.
-    Products are bounded and broadcast; households are broadcast only while
-    their counted size allows, else joined by shuffle with AQE skew handling.
+    Spark broadcasts a dimension while its size allows; beyond that it splits the
+    shuffle partitions of households with very many lines at run time.
     """
-    with_products = join_dimension(lines, products, "product_num", "inner")
-    joined = join_dimension(with_products, households, "hshd_num", "inner")
+    joined = lines.join(products, "product_num").join(households, "hshd_num")
     return joined.select(*schemas.EXPLORE_COLUMNS)
 
 
@@ -107,17 +101,14 @@ def _check_page(page: int, per_page: int) -> None:
 
 def explore_page(listing: DataFrame, sort_by: str | None = DEFAULT_SORT, page: int = 1,
                  per_page: int = PER_PAGE) -> DataFrame:
-    """One page of the sorted listing; a page past the end is empty."""
+    """One page of the sorted listing; a page past the end is empty.
+
+    This keeps all rows up to the page's end. To turn many or distant pages, store the
+    listing once (:func:`explore_export`) and read them with :func:`exported_page`.
+    """
     _check_page(page, per_page)
     start = (page - 1) * per_page + 1
-    order = sort_order(sort_by)
-    if start + per_page - 1 <= TOP_K_PAGE_LIMIT:
-        rows = slice_in_order(listing, order, start, per_page, "row_pos")
-    else:
-        numbered = number_rows(listing, order, "row_pos")
-        rows = numbered.where(
-            (F.col("row_pos") >= start) & (F.col("row_pos") < start + per_page)
-        )
+    rows = slice_in_order(listing, sort_order(sort_by), start, per_page, "row_pos")
     return rows.select("row_pos", *schemas.EXPLORE_COLUMNS)
 
 
@@ -166,6 +157,18 @@ def explore_export(listing: DataFrame, out_path: str, sort_by: str | None = DEFA
     return out_path
 
 
+def exported_page(exported: DataFrame, page: int, per_page: int = PER_PAGE) -> DataFrame:
+    """One page of a listing that :func:`explore_export` stored with the same ``per_page``.
+
+    Nothing is sorted: the page number is a stored column, and as the files lie in listing
+    order, their statistics leave only those with the page to be read.
+    """
+    _check_page(page, per_page)
+    position = (F.lit(page - 1) * per_page + F.col("row_in_page")).cast("long")
+    return exported.where(F.col("page_num") == page).select(
+        position.alias("row_pos"), *schemas.EXPLORE_COLUMNS)
+
+
 def orphan_lines(lines: DataFrame, households: DataFrame, products: DataFrame) -> DataFrame:
     """Per missing key, the fact rows naming a household or product not stored.
 

@@ -86,6 +86,11 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return ops.basket_size_distribution(tables.purchase_lines(spark, root))
 
 
+def basket_commodity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets per week by number of distinct commodities, the basket model's input width."""
+    return ops.basket_commodity_counts(*_inputs(spark, root))
+
+
 def run_basket_job(spark: SparkSession, root: str, result_path: str) -> DataFrame:
     """Tables to result file: fit, keep the top ten per target, write CSV (overwrite)."""
     associations = ops.commodity_associations(
@@ -142,3 +147,17 @@ FROM (
 ) AS b
 GROUP BY year, week_num, basket_lines
 """
+
+BASKET_COMMODITY_COUNTS_SQL = """
+WITH found AS (
+    SELECT l.basket_num, l.year, l.week_num,
+           trim(p.commodity, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS label
+    FROM purchase_lines AS l JOIN products AS p ON p.product_num = l.product_num
+    WHERE l.basket_num IS NOT NULL
+), baskets AS (
+    SELECT basket_num, COUNT(DISTINCT label) AS commodities, MIN((year, week_num)) AS week
+    FROM found WHERE label <> '' GROUP BY basket_num
+)
+SELECT week[1] AS year, week[2] AS week_num, commodities, COUNT(*) AS baskets
+FROM baskets GROUP BY 1, 2, 3
+"""

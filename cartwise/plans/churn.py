@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.operators import churn as ops
+from cartwise.session import work_path
 from cartwise.sources import tables
 from cartwise.sources.results import new_result_path
 from cartwise.sources.sinks import write_csv_result
@@ -64,7 +65,8 @@ def transaction_cap(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_split(spark: SparkSession, root: str) -> DataFrame:
     """Hashed 80/20 split of purchasing households."""
-    return ops.churn_split(_features(spark, root))
+    lines = tables.purchase_lines(spark, root)
+    return ops.churn_split(lines.where("hshd_num is not null").select("hshd_num").distinct())
 
 
 def churn_train(spark: SparkSession, root: str) -> DataFrame:
@@ -106,6 +108,23 @@ def churn_job(spark: SparkSession, root: str) -> DataFrame:
     return run_churn_job(spark, root, new_result_path(spark, root, RESULT))
 
 
+def run_forecast_job(spark: SparkSession, root: str, result_path: str) -> DataFrame:
+    """Learn from the past snapshot, forecast both, and write the forecast as CSV.
+
+    How well the forecast did on the past test households goes to ``<result_path>-report``.
+    """
+    forecast = ops.forecast_churn(tables.purchase_lines(spark, root),
+                                  tables.households(spark, root))
+    write_csv_result(forecast, result_path)
+    write_csv_result(ops.forecast_report(forecast), f"{result_path}-report")
+    return forecast
+
+
+def churn_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast which households will stop buying in the next 91 days."""
+    return run_forecast_job(spark, root, work_path(spark, "churn_forecast"))
+
+
 HOUSEHOLD_FEATURES_SQL = """
 SELECT hshd_num,
        CAST(COALESCE(SUM(spend), 0) AS DECIMAL(22,2)) AS total_spend,

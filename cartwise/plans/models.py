@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.plans.basket import run_basket_job
-from cartwise.plans.churn import run_churn_job
-from cartwise.session import work_path
+from cartwise.plans import basket, churn
+from cartwise.sources.results import new_result_path
 
 
 def refresh_models(spark: SparkSession, root: str, churn_path: str, basket_path: str
                    ) -> DataFrame:
     """Run both jobs in order; one row per result file with its row count."""
-    churn_rows = run_churn_job(spark, root, churn_path).count()
-    basket_rows = run_basket_job(spark, root, basket_path).count()
+    churn_rows = churn.run_churn_job(spark, root, churn_path).count()
+    basket_rows = basket.run_basket_job(spark, root, basket_path).count()
     return spark.createDataFrame(
-        [("at_risk_customers", churn_rows), ("commodity_correlations", basket_rows)],
+        [(churn.RESULT, churn_rows), (basket.RESULT, basket_rows)],
         "result string, rows bigint",
     )
 
 
 def model_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Both model jobs writing into a fresh work folder."""
-    base = work_path(spark, "model_refresh")
-    return refresh_models(spark, root, f"{base}/at_risk_customers",
-                          f"{base}/commodity_correlations")
+    """Run both model jobs and store their results where the reports look for them."""
+    return refresh_models(spark, root, new_result_path(spark, root, churn.RESULT),
+                          new_result_path(spark, root, basket.RESULT))

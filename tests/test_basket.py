@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cartwise import schemas
@@ -12,6 +13,7 @@ from cartwise.sources import tables
 from tests.conftest import assert_same_rows, duckdb_query
 
 ORACLE_CASES = [
+    (plans.basket_commodity_counts, plans.BASKET_COMMODITY_COUNTS_SQL),
     (plans.basket_matrix, plans.BASKET_MATRIX_SQL),
     (plans.commodity_support, plans.COMMODITY_SUPPORT_SQL),
     (plans.top_commodities, plans.TOP_COMMODITIES_SQL),
@@ -144,3 +146,24 @@ def test_association_chart_labels(spark):
                                 "rank int, target_commodity string, predictor string, coefficient double")
     row = ops.association_chart(top).first()
     assert (row.label, row.coefficient_text) == ("MILK → DAIRY", "0.145")
+
+
+def test_more_labels_than_a_block_holds(spark):
+    rng = np.random.default_rng(2)
+    baskets = [np.unique(rng.integers(0, 40, 6)) for _ in range(50)]
+    frame = pd.DataFrame({"items": [b.tolist() for b in baskets]})
+    parts = pd.concat(ops._partial_counts(size=7, held=3, chunk_rows=9)(iter([frame])))
+    totals = parts.groupby(["i", "j"]).n.sum()
+    presence = np.zeros((50, 40), int)
+    for row, labels in zip(presence, baskets):
+        row[labels] = 1
+    together = np.triu(presence.T @ presence)
+    want = {(i, j): together[i, j] for i, j in zip(*np.nonzero(together))} | {(-1, -1): 50}
+    assert totals.to_dict() == want
+
+
+def test_thousands_of_labels(spark):
+    products = spark.range(3500).selectExpr("id AS product_num", "concat('C', id) AS commodity")
+    lines = spark.range(600).selectExpr("id % 90 AS basket_num", "id % 41 * 80 AS product_num")
+    found = ops.regression_coefficients(lines, products)
+    assert found.select("predictor").distinct().count() == 41

@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.operators import churn as ops
 from cartwise.plans import churn as plans
+from cartwise.sources import tables
 from tests.conftest import assert_same_rows, duckdb_query
 
 ORACLE_CASES = [
@@ -140,3 +142,36 @@ def test_saved_model_scores_like_the_fitted_one(spark, sf0001, scratch):
     a = ops.churn_scores(features, model=model).toPandas()
     b = ops.churn_scores(features, model=loaded).toPandas()
     assert_same_rows(a, b)
+
+
+def test_forecast_uses_only_what_was_known(spark, sf001, scratch):
+    lines, households = tables.purchase_lines(spark, sf001), tables.households(spark, sf001)
+    found = plans.run_forecast_job(spark, sf001, f"{scratch}/forecast").toPandas()
+    latest = ops.latest_purchase_date(lines)
+    past = latest - dt.timedelta(91)
+    assert set(found.as_of) == {past, latest} and not found.duplicated(["as_of", "hshd_num"]).any()
+    assert found.churn_prob.between(0, 1).all()
+    early = lines.where(F.col("purchase") <= F.lit(past))
+    want = ops.churn_features(early, households).where("days_since_last_purchase is not null")
+    bought = {r.hshd_num for r in lines.where(F.col("purchase") > F.lit(past)).collect()}
+    columns = ["hshd_num", "total_visits", "days_since_last_purchase", "loyalty_flag"]
+    before = found[found.as_of == past]
+    assert_same_rows(before[columns], want.select(columns).toPandas())
+    assert (before.churned == [int(h not in bought) for h in before.hshd_num]).all()
+    assert found[found.as_of == latest].churned.isna().all()
+    tested = before[before.is_test]
+    means = tested.groupby("churned").churn_prob.mean()
+    assert means[1] > means[0]
+    report = spark.read.csv(f"{scratch}/forecast-report", header=True, inferSchema=True).toPandas()
+    predicted = tested.churn_prob >= 0.5
+    for row in report.itertuples():
+        own, said = tested.churned == row.churned, predicted == bool(row.churned)
+        assert row.households == own.sum() and row.recall == (own & said).sum() / own.sum()
+        assert not said.any() or row.precision == (own & said).sum() / said.sum()
+    stored = spark.read.csv(f"{scratch}/forecast", header=True)
+    assert stored.columns == list(found.columns) and stored.count() == len(found)
+
+
+def test_forecast_of_nothing_is_empty(spark, sf0001):
+    lines = tables.purchase_lines(spark, sf0001).limit(0)
+    assert ops.forecast_churn(lines, tables.households(spark, sf0001)).collect() == []

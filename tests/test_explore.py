@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from cartwise.operators import explore as ops
+from cartwise.operators.ordering import top_k
 from cartwise.plans import explore as plans
 from cartwise.sources import tables
 from tests.conftest import assert_same_rows, duckdb_query
@@ -52,14 +53,6 @@ def test_pages_concatenate_to_sorted_listing(spark, sf001):
     assert_same_rows(joined, whole, ordered=True)
 
 
-def test_deep_page_uses_numbering_and_agrees(spark, sf001, monkeypatch):
-    listing = _listing(spark, sf001)
-    shallow = ops.explore_page(listing, "COMMODITY", 3).toPandas()
-    monkeypatch.setattr(ops, "TOP_K_PAGE_LIMIT", 0)
-    deep = ops.explore_page(listing, "COMMODITY", 3).toPandas()
-    assert_same_rows(deep, shallow)
-
-
 def test_page_below_one_is_rejected(spark, sf001):
     with pytest.raises(ValueError):
         ops.explore_page(_listing(spark, sf001), "HSHD_NUM", 0)
@@ -85,27 +78,12 @@ def test_filter_reaches_the_fact_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(hshd_num), EqualTo(hshd_num,1)" in plan
 
 
-def test_hot_key_split_join_equals_broadcast_join(spark, sf001, monkeypatch):
-    from cartwise.operators import joins
-    lines = tables.purchase_lines(spark, sf001)
-    assert 1 in joins.hot_keys(lines, "hshd_num")  # the shared store card
-    small = ops.star_join(lines, tables.households(spark, sf001), tables.products(spark, sf001))
-    expected = small.toPandas()
-    monkeypatch.setattr(joins, "DEFAULT_MAX_BROADCAST_ROWS", 0)
-    households = tables.households(spark, sf001)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # act as if households were large
-    try:
-        split = joins.join_dimension(lines, households, "hshd_num", "inner", max_broadcast_rows=0)
-        plan = split._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
-    got = joins.join_dimension(split, tables.products(spark, sf001), "product_num", "inner") \
-        .select(*expected.columns).toPandas()
-    assert_same_rows(got, expected)
-    left = joins.split_hot_key_join(lines, households, "hshd_num", "left")
-    assert left.count() == lines.count()
+def test_no_job_runs_before_the_join(spark, sf001, monkeypatch):
+    inputs = (tables.purchase_lines(spark, sf001), tables.households(spark, sf001),
+              tables.products(spark, sf001))
+    for action in ("count", "collect", "first"):
+        monkeypatch.setattr(type(inputs[0]), action, lambda df: pytest.fail("a job ran"))
+    ops.star_join(*inputs)
 
 
 def test_export_pages_equal_served_pages(spark, sf001, scratch):
@@ -116,18 +94,17 @@ def test_export_pages_equal_served_pages(spark, sf001, scratch):
     assert list(exported["row_in_page"]) == list(range(1, 1001))
     assert_same_rows(exported.drop(columns=["page_num", "row_in_page"]),
                      served.drop(columns=["row_pos"]), ordered=True)
+    stored = ops.exported_page(spark.read.parquet(out), 2)
+    assert_same_rows(stored.orderBy("row_pos").toPandas(), served, ordered=True)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(page_num,2)" in plan and "Sort" not in plan and "Exchange" not in plan
+    with pytest.raises(ValueError):
+        ops.exported_page(spark.read.parquet(out), 0)
 
 
-def test_top_k_in_rounds_equals_plain_top_k(spark, sf001, monkeypatch):
-    from cartwise.operators import ordering
-    listing = _listing(spark, sf001).repartition(40)
+def test_top_k_of_many_partitions_equals_plain_top_k(spark, sf001):
+    listing = _listing(spark, sf001).repartition(80)
     order = ops.sort_order("COMMODITY")
     plain = listing.orderBy(*order).limit(1500).toPandas()
-    monkeypatch.setattr(ordering, "MERGE_ROWS", 5000)
-    monkeypatch.setattr(ordering, "FAN_IN", 4)
-    narrowed = ordering.top_k(listing, order, 1500)
-    assert_same_rows(narrowed.orderBy(*order).toPandas(), plain, ordered=True)
-    page = ops.explore_page(listing, "COMMODITY", 2).orderBy("row_pos").toPandas()
-    monkeypatch.setattr(ordering, "MERGE_ROWS", 10**9)
-    direct = ops.explore_page(listing, "COMMODITY", 2).orderBy("row_pos").toPandas()
-    assert_same_rows(page, direct, ordered=True)
+    narrowed = top_k(listing, order, 1500).orderBy(*order).toPandas()
+    assert_same_rows(narrowed, plain, ordered=True)
