@@ -4,7 +4,8 @@ A text's set holds the hashes of its runs of five words (of all its words, if fe
 One permutation serves the whole signature: every shingle falls into one bin and each
 bin keeps its smallest hash. Empty bins borrow from a random bin that isn't empty, by a
 sequence of draws that all texts share, which keeps the match probability of each bin at
-the sets' similarity. Bands of neighbouring bins become the bucket keys.
+the sets' similarity. Bands of neighbouring bins become the bucket keys. One byte of each
+bin makes a sketch, whose share of equal bytes tells how similar two sets are.
 """
 
 from __future__ import annotations
@@ -50,10 +51,9 @@ def _draws(bins: int, rounds: int) -> np.ndarray:
     return np.random.default_rng(7).integers(0, bins, (rounds, bins))
 
 
-def band_keys(values: np.ndarray, bounds: np.ndarray, bands: int = BANDS, rows: int = ROWS
-              ) -> np.ndarray:
-    """Bucket keys of every set, one column per band; sets must not be empty."""
-    texts, bins = len(bounds) - 1, bands * rows
+def signatures(values: np.ndarray, bounds: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
+    """Smallest hash of every set in each bin; sets must not be empty."""
+    texts = len(bounds) - 1
     owner = np.repeat(np.arange(texts), np.diff(bounds))
     place = owner * bins + (mix(values * np.uint64(0xE7037ED1A0B428DB)) %
                             np.uint64(bins)).astype(np.int64)
@@ -70,7 +70,18 @@ def band_keys(values: np.ndarray, bounds: np.ndarray, bands: int = BANDS, rows:
         found = filled[text, source[empty]]
         signature[text[found], empty[found]] = signature[text[found], source[empty[found]]]
         text, empty = text[~found], empty[~found]
-    keys = np.zeros((texts, bands), np.uint64)
+    return signature
+
+
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One byte per bin."""
+    return (mix(signature) >> np.uint64(56)).astype(np.uint8)
+
+
+def band_keys(signature: np.ndarray, rows: int = ROWS) -> np.ndarray:
+    """Bucket keys of every set, one column per band of ``rows`` bins."""
+    bands = signature.shape[1] // rows
+    keys = np.zeros((len(signature), bands), np.uint64)
     for row in range(rows):
         keys = keys * np.uint64(0x9E3779B97F4A7C15) + signature[:, row::rows]
     return mix(keys + np.arange(bands, dtype=np.uint64))

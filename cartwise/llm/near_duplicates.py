@@ -6,10 +6,15 @@
    the most others over all its buckets, is paired with the rest: a star, whose size is
    linear in the bucket's. In a family of edited copies that centre is the original, which
    is more like each copy than the copies are like each other.
-3. Every pair is confirmed on the full sets of both texts.
-4. Connected components of the confirmed links are the groups of near duplicates.
+3. Every pair is confirmed on the full sets of both texts. Connected components of the
+   confirmed links are the first groups.
+4. Members of one bucket that are in different groups by then may still be linked, if both
+   are unlike the centre. So in such buckets everyone's sketch is compared with the sketches
+   of the other groups, block by block, and what looks alike is confirmed as before.
+5. Connected components of all links are the groups of near duplicates.
 
-A link at the threshold of 75% shares no band with probability 0.0004; closer ones less.
+A link at the threshold of 75% shares no band with probability 0.0004; closer ones less. Its
+sketches are that unlike with probability 0.00001.
 
 Defined results: a text without words has an empty set and links with nothing; rows with
 a null ``doc_id`` take no part and are kept; rows that share a ``doc_id`` count as one
@@ -26,39 +31,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
-from cartwise.llm.minhash import band_keys, set_keys, shingle_sets
+from cartwise.llm.minhash import band_keys, set_keys, shingle_sets, signatures, sketches
 from cartwise.llm.storage import stored
-from cartwise.llm.words import text_slices
+from cartwise.llm.words import text_bytes, text_slices
 
 # A pair is linked if 100 * shared >= PERCENT * united shingles.
 PERCENT = 75
+# Sketches that agree in less than this much under PERCENT are left out: 4.3 standard deviations.
+SKETCH_MARGIN = 12
+# Members of a bucket that are compared at a time with as many others.
+BLOCK = 1024
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Set size, set key and band keys of every document; no keys for an empty set."""
+def signed_sets(docs: DataFrame) -> DataFrame:
+    """Set size, set key, band keys and sketch of every document; no keys for an empty set."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 values, bounds = shingle_sets(rows.column("text"))
                 sizes = np.diff(bounds)
                 held = np.flatnonzero(sizes)
-                bands = band_keys(values, np.append(bounds[held], len(values)))
+                signature = signatures(values, np.append(bounds[held], len(values)))
+                bands = band_keys(signature)
+                sketch = np.where(sizes > 0, signature.shape[1], 0)
                 counts = np.where(sizes > 0, bands.shape[1], 0)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), pa.array(sizes),
                     pa.array(set_keys(values, bounds).view(np.int64)),
                     pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32),
                                              bands.ravel().view(np.int64)),
-                ], names=["doc_id", "n_shingles", "set_key", "bands"])
+                    pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, pa.py_buffer(
+                        np.append(0, np.cumsum(sketch)).astype(np.int32)),
+                        pa.py_buffer(sketches(signature))]),
+                ], names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key long, bands array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key long, bands array<long>, "
+                                 "sketch binary")
 
 
-def star_pairs(classes: DataFrame) -> DataFrame:
-    """Candidate pairs (centre, member) of ``classes`` (doc_id, bands): a star per bucket."""
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """Members of all buckets of ``classes`` (doc_id, bands) with more than one."""
     members = classes.select(F.explode("bands").alias("bucket"), "doc_id")
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket"), "bucket_members")
+    return members.join(shared, "bucket")
+
+
+def star_pairs(members: DataFrame) -> DataFrame:
+    """Candidate pairs (centre, member): a star per bucket."""
     reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach"))
     centres = (members.join(reach, "doc_id").groupBy("bucket")
                .agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("minus_id"))).alias("best"))
@@ -67,6 +86,77 @@ def star_pairs(classes: DataFrame) -> DataFrame:
             .select("centre", F.col("doc_id").alias("member")).distinct())
 
 
+def open_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, percent: int
+               ) -> DataFrame:
+    """Pairs of one bucket that look alike but are in different groups so far."""
+    grouped = (members.select("bucket", "doc_id")
+               .join(groups, F.col("doc_id") == F.col("node"), "left")
+               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select("bucket")
+    rows = (grouped.join(several, "bucket")
+            .join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+            .select("bucket", "group", "doc_id", "n_shingles", "sketch"))
+    blocks = stored(rows.repartitionByRange("bucket", "group", "doc_id")
+                    .sortWithinPartitions("bucket", "group", "doc_id")
+                    .mapInArrow(_blocks, BLOCKS)
+                    .withColumn("number", F.monotonically_increasing_id()), "bucket_blocks")
+    a, b = ([F.col(c).alias(c if c == "bucket" else f"{side}_{c}") for c in blocks.columns]
+            for side in "ab")
+    return (blocks.select(*a).join(blocks.select(*b), "bucket").where("a_number <= b_number")
+            .where("least(a_groups[0], b_groups[0]) < "
+                   "greatest(element_at(a_groups, -1), element_at(b_groups, -1))")
+            .drop("bucket", "a_number", "b_number")
+            .mapInArrow(lambda batches: _look_alike(batches, percent), "centre long, member long")
+            .distinct())
+
+
+BLOCKS = ("bucket long, groups array<long>, doc_ids array<long>, sizes array<long>, "
+          "sketches binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the sorted members of each bucket into blocks, one row each."""
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        edges = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
+        edges = np.unique(np.concatenate([
+            np.arange(start, stop, BLOCK)
+            for start, stop in zip(edges, np.append(edges[1:], len(buckets)))] + [[len(buckets)]]))
+        edges = edges.astype(np.int32)
+        data, places = text_bytes(batch.column("sketch"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(buckets[edges[:-1]]),
+             *[pa.ListArray.from_arrays(edges, batch.column(c))
+               for c in ("group", "doc_id", "n_shingles")],
+             pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+                 None, pa.py_buffer(places[edges].astype(np.int32)),
+                 pa.py_buffer(np.ascontiguousarray(data))])],
+            names=["bucket", "groups", "doc_ids", "sizes", "sketches"])
+
+
+def _look_alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs between the two blocks of each row whose sizes and sketches allow a link."""
+    for batch in batches:
+        found = [np.zeros((2, 0), np.int64)]
+        for i in range(batch.num_rows):
+            (groups, docs, sizes, sketch), other = (
+                [*(batch.column(f"{side}_{name}")[i].values.to_numpy()
+                   for name in ("groups", "doc_ids", "sizes")),
+                 np.frombuffer(batch.column(f"{side}_sketches")[i].as_py(), np.uint8)]
+                for side in "ab")
+            other[3] = other[3].reshape(len(other[0]), -1)
+            for group, doc, size, bins in zip(groups, docs, sizes, sketch.reshape(len(docs), -1)):
+                near = np.flatnonzero((other[0] != group) & (
+                    100 * np.minimum(other[2], size) >= percent * np.maximum(other[2], size)))
+                alike = (other[3][near] == bins).mean(axis=1) * 100 >= percent - SKETCH_MARGIN
+                members = other[1][near[alike]]
+                found.append(np.stack([np.minimum(members, doc), np.maximum(members, doc)]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])],
+                                         names=["centre", "member"])
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Those of the pairs whose texts are alike, compared on their full sets."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +196,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     group) and ``kept`` (the document with that id).
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(signatures(docs), "signatures")
+    signed = stored(signed_sets(docs), "signatures")
     classes = (signed.where("n_shingles > 0 and doc_id is not null")
                .groupBy("set_key", "n_shingles")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
-    links = confirmed(star_pairs(classes), docs.where("doc_id is not null"), percent)
-    groups = connected_components(links)
-    heads = (classes.drop("bands")
+               .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
+                    F.first("sketch").alias("sketch")))
+    named = docs.where("doc_id is not null")
+    members = stored(bucket_members(classes), "bucket_members")
+    groups = connected_components(confirmed(star_pairs(members), named, percent))
+    rest = stored(open_pairs(members, classes, groups, percent), "open_pairs")
+    more = stored(confirmed(rest, named, percent), "more_links")
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("centre", "member").unionByName(more))
+    heads = (classes.drop("bands", "sketch")
              .join(groups, F.col("doc_id") == F.col("node"), "left")
              .select("set_key", "n_shingles",
                      F.coalesce("component", "doc_id").alias("component_id")))
     return (
-        signed.drop("bands").join(heads, ["set_key", "n_shingles"], "left")
+        signed.drop("bands", "sketch").join(heads, ["set_key", "n_shingles"], "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(),
                                            F.coalesce("component_id", "doc_id")))
         .select("doc_id", "n_shingles", "component_id",

@@ -98,6 +98,24 @@ def test_near_duplicate_groups_equal_all_pairs(spark, root, documents):
               [(doc, len(sets[doc]), head(doc), head(doc) == doc) for doc in sets])
 
 
+def test_variants_of_one_template_lose_no_link(spark):
+    """Made-up texts that each take half of a template's paragraphs: many are alike, few enough."""
+    rng = np.random.default_rng(3)
+    paragraphs = [" ".join(f"w{rng.integers(5000)}" for _ in range(25)) for _ in range(14)]
+    texts = ["\n".join(p for p, used in zip(paragraphs, rng.random(14) < 0.55) if used)
+             for _ in range(1300)]
+    sets = {text: shingles(text) for text in set(texts)}
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        a, b = sets[texts[i]], sets[texts[j]]
+        if a and group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = queries.near_duplicates.near_duplicates(frame).orderBy("doc_id").collect()
+    assert len(set(group)) < 1300 and [r.component_id for r in found] == group
+
+
 def repetition(text: str) -> tuple:
     words = WORD.findall(text)
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
