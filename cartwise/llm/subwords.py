@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ REMEMBERED_PIECES = 250_000
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 0x20) >= ord("a")) & ((_ASCII | 0x20) <= ord("z"))
 _MARK = (_ASCII > 0x20) & (_ASCII < 0x7F) & ~_LETTER & ~((_ASCII >= 0x30) & (_ASCII <= 0x39))
+# Latin letters with accents, which normalisation changes one by one.
+_ACCENTED = [chr(c) for c in range(0xC0, 0x250) if chr(c).isalpha()]
 _ENCODERS: dict[tuple[str, int], SubwordEncoder] = {}
 
 
@@ -47,6 +50,8 @@ class SubwordEncoder:
         self.lowers = first.startswith("a")
         spaced = self.tokenizer.encode(" A", add_special_tokens=False).tokens[0]
         self.space = spaced.removesuffix(first)  # what a space before a word becomes
+        self.symbols = {ord(c): self._symbols(c) for c in _ACCENTED} | {
+            ord(c): c.lower() if self.lowers else c for c in ascii_letters}
         self._forget()
 
     def _forget(self) -> None:
@@ -54,6 +59,12 @@ class SubwordEncoder:
         self.ids = np.zeros(4 * self.remembered, np.int32)
         self.starts = np.zeros(1, np.int64)  # piece i has the ids starts[i] .. starts[i + 1]
 
+    def _symbols(self, letter: str) -> str:
+        """What the merge rules get to see of a letter."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts together, and the number of ids of each text."""
         data, edges = text_bytes(texts)
@@ -93,7 +104,7 @@ class SubwordEncoder:
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces and their number per piece.
 
-        ASCII letters, the bulk of most vocabularies, need none of the tokenizer's
+        Latin letters, the bulk of many vocabularies, need none of the tokenizer's
         normalisation and splitting, so they go straight to its merge rules.
         """
         merge, found = self.tokenizer.model.tokenize, [()] * len(pieces)
@@ -102,11 +113,15 @@ class SubwordEncoder:
             word = piece[1:] if piece[:1] == b" " else piece
             if word.isalpha():
                 text = (word.lower() if self.lowers else word).decode("ascii")
-                if len(word) < len(piece):
-                    text = self.space + text
-                found[i] = [token.id for token in merge(text)]
             else:
-                others.append(i)
+                text = word.decode("utf-8")
+                if not text.isalpha() or max(text) > _ACCENTED[-1]:
+                    others.append(i)
+                    continue
+                text = text.translate(self.symbols)
+            if len(word) < len(piece):
+                text = self.space + text
+            found[i] = [token.id for token in merge(text)]
         for start in range(0, len(others), 1000):  # an encoding takes far more than its ids
             few = others[start:start + 1000]
             for i, encoding in zip(few, self.tokenizer.encode_batch_fast(
