@@ -10,7 +10,8 @@
    confirmed links are the first groups.
 4. Members of one bucket that are in different groups by then may still be linked, if both
    are unlike the centre. So in such buckets everyone's sketch is compared with the sketches
-   of the other groups, block by block, and what looks alike is confirmed as before.
+   of the other groups, block by block. The full sets of those that look alike meet in the
+   same way, and only links that connect groups leave them, fewer than there are members.
 5. Connected components of all links are the groups of near duplicates.
 
 A link at the threshold of 75% shares no band with probability 0.0004; closer ones less. Its
@@ -39,8 +40,11 @@ from cartwise.llm.words import text_bytes, text_slices
 PERCENT = 75
 # Sketches that agree in less than this much under PERCENT are left out: 4.3 standard deviations.
 SKETCH_MARGIN = 12
-# Members of a bucket that are compared at a time with as many others.
-BLOCK = 1024
+# Members of a bucket are compared block by block; a block has so many rows and bytes.
+BLOCK_ROWS, BLOCK_BYTES = 1024, 1 << 18
+# Pairs of blocks that a task holds at a time, and shingles that it counts at a time.
+PAIRS_AT_A_TIME = 128
+COLUMNS = 4096
 
 
 def signed_sets(docs: DataFrame) -> DataFrame:
@@ -86,18 +90,36 @@ def star_pairs(members: DataFrame) -> DataFrame:
             .select("centre", F.col("doc_id").alias("member")).distinct())
 
 
-def open_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, percent: int
-               ) -> DataFrame:
-    """Pairs of one bucket that look alike but are in different groups so far."""
+def open_links(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame,
+               percent: int) -> DataFrame:
+    """Pairs of groups (centre, member) with a bucket in common and a link between them."""
     grouped = (members.select("bucket", "doc_id")
                .join(groups, F.col("doc_id") == F.col("node"), "left")
                .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")))
     several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
         .where("low < high").select("bucket")
-    rows = (grouped.join(several, "bucket")
-            .join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
-            .select("bucket", "group", "doc_id", "n_shingles", "sketch"))
-    blocks = stored(rows.repartitionByRange("bucket", "group", "doc_id")
+    sketched = classes.select("doc_id", "n_shingles", F.col("sketch").alias("data"))
+    alike = stored(
+        block_pairs(grouped.join(several, "bucket").join(sketched, "doc_id"))
+        .mapInArrow(lambda batches: _look_alike(batches, percent),
+                    "bucket long, group long, doc_id long").distinct(),
+        "open_members", PAIRS_AT_A_TIME)
+    sets = (docs.join(alike.select("doc_id").distinct(), "doc_id", "left_semi")
+            .select("doc_id", "text")
+            .mapInArrow(_sets, "doc_id long, n_shingles long, data binary"))
+    return stored(
+        block_pairs(alike.join(sets, "doc_id"))
+        .mapInArrow(lambda batches: _linked_groups(batches, percent), "centre long, member long")
+        .distinct(), "open_links", PAIRS_AT_A_TIME)
+
+
+def block_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of blocks of a bucket's members, each pair once, that hold several groups.
+
+    ``rows`` has a bucket, group, doc_id, n_shingles and the data to compare.
+    """
+    blocks = stored(rows.select("bucket", "group", "doc_id", "n_shingles", "data")
+                    .repartitionByRange("bucket", "group", "doc_id")
                     .sortWithinPartitions("bucket", "group", "doc_id")
                     .mapInArrow(_blocks, BLOCKS)
                     .withColumn("number", F.monotonically_increasing_id()), "bucket_blocks")
@@ -106,25 +128,22 @@ def open_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame, percen
     return (blocks.select(*a).join(blocks.select(*b), "bucket").where("a_number <= b_number")
             .where("least(a_groups[0], b_groups[0]) < "
                    "greatest(element_at(a_groups, -1), element_at(b_groups, -1))")
-            .drop("bucket", "a_number", "b_number")
-            .mapInArrow(lambda batches: _look_alike(batches, percent), "centre long, member long")
-            .distinct())
+            .drop("a_number", "b_number"))
 
 
-BLOCKS = ("bucket long, groups array<long>, doc_ids array<long>, sizes array<long>, "
-          "sketches binary")
+BLOCKS = "bucket long, groups array<long>, doc_ids array<long>, sizes array<long>, data binary"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack the sorted members of each bucket into blocks, one row each."""
     for batch in batches:
         buckets = batch.column("bucket").to_numpy()
-        edges = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1))
-        edges = np.unique(np.concatenate([
-            np.arange(start, stop, BLOCK)
-            for start, stop in zip(edges, np.append(edges[1:], len(buckets)))] + [[len(buckets)]]))
-        edges = edges.astype(np.int32)
-        data, places = text_bytes(batch.column("sketch"))
+        data, places = text_bytes(batch.column("data"))
+        first = np.searchsorted(buckets, buckets)
+        part = np.maximum((places[:-1] - places[first]) // BLOCK_BYTES,
+                          (np.arange(len(buckets)) - first) // BLOCK_ROWS)
+        new = (np.diff(first, prepend=-1) != 0) | (np.diff(part, prepend=0) != 0)
+        edges = np.append(np.flatnonzero(new), len(buckets)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(buckets[edges[:-1]]),
              *[pa.ListArray.from_arrays(edges, batch.column(c))
@@ -132,29 +151,109 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
                  None, pa.py_buffer(places[edges].astype(np.int32)),
                  pa.py_buffer(np.ascontiguousarray(data))])],
-            names=["bucket", "groups", "doc_ids", "sizes", "sketches"])
+            names=["bucket", "groups", "doc_ids", "sizes", "data"])
+
+
+def _two_blocks(batch: pa.RecordBatch, kind: type) -> Iterator[list[list[np.ndarray]]]:
+    """Groups, documents, set sizes and data of both blocks of each row."""
+    for i in range(batch.num_rows):
+        yield [[*(batch.column(f"{side}_{name}")[i].values.to_numpy()
+                  for name in ("groups", "doc_ids", "sizes")),
+                np.frombuffer(batch.column(f"{side}_data")[i].as_buffer(), kind)]
+               for side in "ab"]
 
 
 def _look_alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs between the two blocks of each row whose sizes and sketches allow a link."""
+    """Members that by size and sketch may be linked to one of another group."""
+    for batch in batches:
+        found = [np.zeros((3, 0), np.int64)]
+        for bucket, two in zip(batch.column("bucket").to_pylist(), _two_blocks(batch, np.uint8)):
+            (groups, docs, sizes, sketch), (others, other_docs, other_sizes, other_sketch) = two
+            other_sketch = other_sketch.reshape(len(others), -1)
+            seen, other_seen = np.zeros(len(docs), bool), np.zeros(len(others), bool)
+            for i, bins in enumerate(sketch.reshape(len(docs), -1)):
+                near = np.flatnonzero((others != groups[i]) & (
+                    100 * np.minimum(other_sizes, sizes[i])
+                    >= percent * np.maximum(other_sizes, sizes[i])))
+                alike = (other_sketch[near] == bins).mean(axis=1) * 100 >= percent - SKETCH_MARGIN
+                seen[i] = alike.any()
+                other_seen[near[alike]] = True
+            groups = np.append(groups[seen], others[other_seen])
+            docs = np.append(docs[seen], other_docs[other_seen])
+            found.append(np.stack([np.full(len(docs), bucket), groups, docs]))
+        members = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in members],
+                                         names=["bucket", "group", "doc_id"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and shingle hashes of every text's set."""
     for batch in batches:
-        found = [np.zeros((2, 0), np.int64)]
-        for i in range(batch.num_rows):
-            (groups, docs, sizes, sketch), other = (
-                [*(batch.column(f"{side}_{name}")[i].values.to_numpy()
-                   for name in ("groups", "doc_ids", "sizes")),
-                 np.frombuffer(batch.column(f"{side}_sketches")[i].as_py(), np.uint8)]
-                for side in "ab")
-            other[3] = other[3].reshape(len(other[0]), -1)
-            for group, doc, size, bins in zip(groups, docs, sizes, sketch.reshape(len(docs), -1)):
-                near = np.flatnonzero((other[0] != group) & (
-                    100 * np.minimum(other[2], size) >= percent * np.maximum(other[2], size)))
-                alike = (other[3][near] == bins).mean(axis=1) * 100 >= percent - SKETCH_MARGIN
-                members = other[1][near[alike]]
-                found.append(np.stack([np.minimum(members, doc), np.maximum(members, doc)]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])],
-                                         names=["centre", "member"])
+        for rows in text_slices(batch):
+            values, bounds = shingle_sets(rows.column("text"))
+            yield pa.RecordBatch.from_arrays([
+                rows.column("doc_id"), pa.array(np.diff(bounds)),
+                pa.Array.from_buffers(pa.binary(), rows.num_rows, [
+                    None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(values)]),
+            ], names=["doc_id", "n_shingles", "data"])
+
+
+def _linked_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between groups, as few as connect all groups that are linked in a pair of blocks."""
+    for batch in batches:
+        found = []
+        for (groups, _, sizes, sets), (others, _, other_sizes, other_sets) in \
+                _two_blocks(batch, np.uint64):
+            shared = shared_counts(sets, sizes, other_sets, other_sizes)
+            linked = (groups[:, None] != others) & (
+                100 * shared >= percent * (sizes[:, None] + other_sizes - shared))
+            one, other = np.nonzero(linked)
+            found += spanning_links(np.unique(np.stack([groups[one], others[other]]), axis=1))
+        yield pa.RecordBatch.from_pylist(
+            [dict(centre=a, member=b) for a, b in set(found)],
+            pa.schema([("centre", pa.int64()), ("member", pa.int64())]))
+
+
+def shared_counts(a: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_sizes: np.ndarray
+                  ) -> np.ndarray:
+    """How many values each set of ``a`` shares with each of ``b``; sets lie one after another."""
+    common = np.intersect1d(a, b)
+    shared = np.zeros((len(a_sizes), len(b_sizes)), np.int64)
+    if len(common) == 0:
+        return shared
+    held = []
+    for values, sizes in ((a, a_sizes), (b, b_sizes)):
+        at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        known = np.flatnonzero(common[at] == values)
+        known = known[np.argsort(at[known])]
+        held.append((at[known], np.repeat(np.arange(len(sizes)), sizes)[known], len(sizes)))
+    for start in range(0, len(common), COLUMNS):
+        tables = []
+        for at, owner, count in held:
+            own = slice(*np.searchsorted(at, [start, start + COLUMNS]))
+            tables.append(np.zeros((count, COLUMNS), np.float32))
+            tables[-1][owner[own], at[own] - start] = 1
+        shared += (tables[0] @ tables[1].T).astype(np.int64)
+    return shared
+
+
+def spanning_links(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the pairs that connect nodes which the pairs before them don't."""
+    above: dict[int, int] = {}
+
+    def head(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = above.get(up, up)
+            node = up
+        return node
+
+    links = []
+    for a, b in pairs.T.tolist():
+        low, high = sorted((head(a), head(b)))
+        if low != high:
+            above[high] = low
+            links.append((min(a, b), max(a, b)))
+    return links
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -204,8 +303,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = docs.where("doc_id is not null")
     members = stored(bucket_members(classes), "bucket_members")
     groups = connected_components(confirmed(star_pairs(members), named, percent))
-    rest = stored(open_pairs(members, classes, groups, percent), "open_pairs")
-    more = stored(confirmed(rest, named, percent), "more_links")
+    more = open_links(members, classes, groups, named, percent)
     if not more.isEmpty():
         groups = connected_components(groups.toDF("centre", "member").unionByName(more))
     heads = (classes.drop("bands", "sketch")
