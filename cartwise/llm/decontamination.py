@@ -99,12 +99,18 @@ def _longest_gap(marks: np.ndarray) -> int:
     return int(np.diff(edges).max()) - 1
 
 
-def _neighbourhood(document: np.ndarray, item: np.ndarray) -> np.ndarray:
-    """The document's words inside shared seeds; a gap becomes one word that nothing equals."""
-    seeds = np.isin(runs(document, MIN_TILE), runs(item, MIN_TILE))
-    inside = np.zeros(len(document), bool)
+def _in_shared_seeds(words: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which of the words lie in a run of MIN_TILE that ``other`` has too."""
+    seeds = np.isin(runs(words, MIN_TILE), runs(other, MIN_TILE))
+    inside = np.zeros(len(words), bool)
     for shift in range(MIN_TILE):
         inside[shift:shift + len(seeds)] |= seeds
+    return inside
+
+
+def _neighbourhood(document: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """The document's words inside shared seeds; a gap becomes one word that nothing equals."""
+    inside = _in_shared_seeds(document, item)
     border = ~inside & np.append(True, inside[:-1])
     return np.where(inside, document, np.uint64(0))[inside | border]
 
@@ -155,6 +161,9 @@ def find_leaks(texts: pa.Array, items: Items, min_coverage: float = MIN_COVERAGE
     for text, item in items.candidates(seeds, words.text_of[starts]):
         document = words.hashes[words.bounds[text]:words.bounds[text + 1]]
         tested = items.words[item]
+        # Tiles lie in shared seeds, so what these cover of the item is the most tiles can.
+        if _in_shared_seeds(tested, document).mean() < min_coverage:
+            continue
         coverage = tiled_words(_neighbourhood(document, tested), tested) / len(tested)
         if coverage >= min_coverage:
             found.setdefault(int(text), []).append(

@@ -212,7 +212,6 @@ def identify(docs: DataFrame, learn_from: Column) -> DataFrame:
     docs = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score")]) \
         .withColumn("text", F.col("text").cast("string"))
     network = learn(docs.where(learn_from))
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if network is None:
         return docs.select(*[c for c in docs.columns if c != "text"],
                            F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -223,13 +222,15 @@ def identify(docs: DataFrame, learn_from: Column) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch):
                 chances = predict(rows.column("text"), shared.value)
-                read = np.array(rows.column("readable").to_pylist(), bool)
+                read = rows.column("text").is_valid().to_numpy(zero_copy_only=False)
                 best = np.where(read, chances.argmax(axis=1), len(names) - 1)
                 score = np.where(read, chances.max(axis=1), 0.0).clip(0, 1)
-                yield rows.drop_columns(["text", "readable"]) \
+                yield rows.drop_columns(["text"]) \
                     .append_column("lang_pred", pa.array(names[best].tolist(), pa.string())) \
                     .append_column("score", pa.array(score, pa.float64()))
 
     others = docs.drop("text")
     schema = others.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
-    return docs.withColumn("readable", readable).mapInArrow(label, schema)
+    # A text without letters has no language, just like a null one.
+    readable = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    return docs.select(*others.columns, readable.alias("text")).mapInArrow(label, schema)

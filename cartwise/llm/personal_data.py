@@ -236,7 +236,7 @@ def probability(trees: list[tuple[float, str]], values: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans`` to ``docs``: kind, start, end, and whether the exact check holds.
 
-    Ordered by start; at the same start, checked spans come first, then by the order of KINDS.
+    Ordered by start, at the same start by the order of KINDS.
     All columns of ``docs`` stay.
     """
     docs = docs.select(*[c for c in docs.columns if c != "spans"]) \
@@ -258,10 +258,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.filter(candidates(F.coalesce("text", F.lit(""))), counts), lambda s: F.struct(
             s.start.alias("start"), (~s.valid).alias("unchecked"), rank[s.kind].alias("rank"),
             s.end.alias("end"), s.kind.alias("kind"), s.valid.alias("valid"))))
-    # An unchecked span inside the one before it adds nothing.
+    # An unchecked span inside the one before it adds nothing; at one start, checked ones lead.
     kept = F.element_at(F.transform(F.array(found), lambda spans: F.filter(
         spans, lambda s, i: s.valid | (i == 0) | (F.get(spans, i - 1).end < s.end))), 1)
-    return docs.withColumn("spans", kept)
+    return docs.withColumn("spans", F.array_sort(F.transform(kept, lambda s: F.struct(
+        s.start.alias("start"), s["rank"].alias("rank"), s.end.alias("end"),
+        s.kind.alias("kind"), s.valid.alias("valid")))))
 
 
 def redact(docs: DataFrame) -> DataFrame:
