@@ -99,15 +99,27 @@ def _check_page(page: int, per_page: int) -> None:
         raise ValueError(f"per_page must be at least 1, got {per_page}")
 
 
+def first_by_column(listing: DataFrame, column: str, count: int) -> DataFrame:
+    """The rows that can be among the first ``count`` by ``column``, nulls first: all rows up
+    to the value at that place, ties included."""
+    values = listing.select(column).orderBy(F.col(column).asc_nulls_first()).limit(count)
+    last = values.agg(F.max(column)).first()[0]
+    first = F.col(column).isNull()
+    return listing.where(first if last is None else first | (F.col(column) <= F.lit(last)))
+
+
 def explore_page(listing: DataFrame, sort_by: str | None = DEFAULT_SORT, page: int = 1,
                  per_page: int = PER_PAGE) -> DataFrame:
     """One page of the sorted listing; a page past the end is empty.
 
-    This keeps all rows up to the page's end. To turn many or distant pages, store the
-    listing once (:func:`explore_export`) and read them with :func:`exported_page`.
+    Only rows up to the sort value at the page's end are sorted. To turn many or distant
+    pages, store the listing once (:func:`explore_export`) and read them with
+    :func:`exported_page`.
     """
     _check_page(page, per_page)
     start = (page - 1) * per_page + 1
+    column = SORT_COLUMNS.get(sort_by or "", SORT_COLUMNS[DEFAULT_SORT])
+    listing = first_by_column(listing, column, page * per_page)
     rows = slice_in_order(listing, sort_order(sort_by), start, per_page, "row_pos")
     return rows.select("row_pos", *schemas.EXPLORE_COLUMNS)
 

@@ -108,3 +108,13 @@ def test_top_k_of_many_partitions_equals_plain_top_k(spark, sf001):
     plain = listing.orderBy(*order).limit(1500).toPandas()
     narrowed = top_k(listing, order, 1500).orderBy(*order).toPandas()
     assert_same_rows(narrowed, plain, ordered=True)
+
+
+def test_a_page_sorts_only_rows_up_to_its_last_value(spark):
+    rows = spark.createDataFrame([(None, 1), (1, 2), (2, 3), (2, 4), (3, 5)], "a int, b int")
+
+    def kept(count: int) -> list[int]:
+        return sorted(r.b for r in ops.first_by_column(rows, "a", count).collect())
+
+    assert [kept(n) for n in (1, 2, 3, 4, 9)] == [[1], [1, 2], [1, 2, 3, 4], [1, 2, 3, 4],
+                                                  [1, 2, 3, 4, 5]]
