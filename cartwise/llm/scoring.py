@@ -1,10 +1,11 @@
 """Language-model scores of whole texts from a causal self-attention model over subwords.
 
 The model predicts the frequency class of the next subword from the ones before it; within a
-class, subwords keep the shares that they have in the training texts. It is trained in NumPy:
-every training text gives one window, each task learns from its own, and the mean of what the
-tasks learned is where the next round starts. The subword and word counts cover all of the
-training texts. Overlapping windows score each subword once, with at least HALF before it in view.
+class, subwords keep the shares that they have in the training texts. It is trained in NumPy
+on every window of every training text: each round takes its part of the texts, each task learns
+from its own, and the mean of what the tasks learned is where the next round starts. Overlapping
+windows predict each subword once, with at least HALF before it in view, in training as in scoring.
+Texts are cut into subwords once and stored as ids for both.
 
 Each distinct word of the training texts is counted and cut into subwords once. Frequent
 words go to every task with their counts and subwords, in a table of bounded size. Tasks cut
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.storage import stored
 from cartwise.llm.subwords import SubwordEncoder, encoder, read_tokenizer
-from cartwise.llm.words import split_words, text_slices, word_texts
+from cartwise.llm.words import split_words, text_bytes, text_slices, word_texts
 
 HALF = 16          # subwords that a window scores, and that it sees before them
 WIDTH = 8          # numbers per position
@@ -37,16 +38,14 @@ CLASSES = 32       # frequency classes to predict
 OWN_INPUTS = 2000  # most frequent subwords that have an input vector of their own
 # Rounds of training, windows that a step learns from, and steps that each task takes at least.
 ROUNDS = 5
-BATCH = 128
+BATCH = 256
 LEAST_STEPS = 60
-# Letters of the passage that gives a text's window.
-PASSAGE = 160
 # Words whose counts go to every task.
 FREQUENT_WORDS = 300_000
 # Classes of word counts for each doubling of the count.
 COUNT_CLASSES = 16
 END_WORD = np.uint64(1)
-# Bytes of text that one step splits into words and subwords.
+# Bytes of text, or of its subword ids, that one step handles.
 STEP_BYTES = 500_000
 # Rows that Spark hands to Python at a time.
 BATCH_ROWS = 500
@@ -103,7 +102,7 @@ class Attention:
         embed, place, query, key, value, out, bias = self.parameters
         x = embed[inputs] + place
         late = x[:, HALF:]
-        q, k, v = late @ query, x @ key, x @ value
+        q, k, v = (np.tensordot(part, by, 1) for part, by in ((late, query), (x, key), (x, value)))
         weights = q @ k.transpose(0, 2, 1)
         weights += self.hidden
         weights += np.where(inputs == NOTHING, np.float32(-1e9), np.float32(0))[:, None, :]
@@ -111,7 +110,7 @@ class Attention:
         np.exp(weights, out=weights)
         weights /= weights.sum(axis=2, keepdims=True)
         state = late + weights @ v
-        scores = state @ out + bias
+        scores = np.tensordot(state, out, 1) + bias
         scores -= scores.max(axis=2, keepdims=True)
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=2, keepdims=True)
@@ -154,38 +153,52 @@ class Attention:
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean cross-entropy; targets below 0 don't count."""
         embed, _, query, key, value, out, _ = self.parameters
-        scores, state, weights, x, q, k, v = self.forward(inputs)
-        error = scores
+        error, state, weights, x, q, k, v = self.forward(inputs)
         row, column = np.nonzero(targets >= 0)
         error[row, column, targets[row, column]] -= 1
         error[targets < 0] = 0
-        error /= max(1, len(row))
-        d_state = error @ out.T
+        error /= np.float32(max(1, len(row)))
+        d_state = np.tensordot(error, out.T, 1)
         d_weights = d_state @ v.transpose(0, 2, 1)
-        d_weights = weights * (d_weights - (weights * d_weights).sum(axis=2, keepdims=True))
+        d_weights -= np.einsum("nij,nij->ni", weights, d_weights)[:, :, None]
+        d_weights *= weights
         d_q, d_k = d_weights @ k, d_weights.transpose(0, 2, 1) @ q
         d_v = weights.transpose(0, 2, 1) @ d_state
-        d_x = d_k @ key.T + d_v @ value.T
-        d_x[:, HALF:] += d_state + d_q @ query.T
-        d_embed = np.zeros_like(embed)
-        np.add.at(d_embed, inputs, d_x)
+        d_x = np.tensordot(d_k, key.T, 1) + np.tensordot(d_v, value.T, 1)
+        d_x[:, HALF:] += d_state + np.tensordot(d_q, query.T, 1)
+        entries = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        d_embed = np.bincount(entries.ravel(), d_x.ravel(), embed.size).reshape(embed.shape)
         pairs = (0, 1), (0, 1)
         return [d_embed, d_x.sum(axis=0), np.tensordot(x[:, HALF:], d_q, pairs),
                 np.tensordot(x, d_k, pairs), np.tensordot(x, d_v, pairs),
                 np.tensordot(state, error, pairs), error.sum(axis=(0, 1))]
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, steps: int) -> None:
-        """Fit to windows with Adam."""
-        random = np.random.default_rng(13)
-        means = [np.zeros_like(p) for p in self.parameters]
-        squares = [np.zeros_like(p) for p in self.parameters]
-        for step in range(1, steps + 1):
-            rows = random.integers(0, len(inputs), BATCH)
-            for p, g, m, s in zip(self.parameters, self.gradients(inputs[rows], targets[rows]),
-                                  means, squares):
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                p -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+
+class Training:
+    """Fits a model to texts, step by step, with Adam."""
+
+    def __init__(self, model: Attention):
+        self.model = model
+        self.random = np.random.default_rng(13)
+        self.means = [np.zeros_like(p) for p in model.parameters]
+        self.squares = [np.zeros_like(p) for p in model.parameters]
+        self.steps = 0
+
+    def learn(self, blocks: Blocks) -> None:
+        """Learn from every window of the texts once, in random order."""
+        order = self.random.permutation(blocks.scored)
+        for start in range(0, len(order), BATCH):
+            at = order[start:start + BATCH]
+            self.step(self.model.gradients(
+                np.hstack([blocks.inputs[at - 1], blocks.inputs[at]]), blocks.classes[at]))
+
+    def step(self, gradients: list[np.ndarray]) -> None:
+        self.steps += 1
+        for p, g, m, s in zip(self.model.parameters, gradients, self.means, self.squares):
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            p -= 0.01 * (m / (1 - 0.9 ** self.steps)) \
+                / (np.sqrt(s / (1 - 0.99 ** self.steps)) + 1e-8)
 
 
 @dataclass
@@ -357,56 +370,64 @@ class FrequentWords:
                          words.hashes[other].view(np.int64)))
 
 
-def passage(text: Column) -> Column:
-    """A short passage at a random place of the text, or all of a short text."""
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - PASSAGE, F.lit(0)) + 1)
-    return F.substring(text, start.cast("int") + 1, F.lit(PASSAGE))
+def id_type(tokenizer: str) -> np.dtype:
+    """The smallest number type that holds every subword id."""
+    return np.min_scalar_type(small_encoder(tokenizer).tokenizer.get_vocab_size() - 1)
 
 
-def windows(docs: DataFrame, tokenizer: Broadcast, frequent: Broadcast, vocabulary: Vocabulary
-            ) -> DataFrame:
-    """One window of every text, to learn from."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def coded_texts(docs: DataFrame, tokenizer: Broadcast, frequent: Broadcast) -> DataFrame:
+    """All texts as subword ids, with what their words add up to.
+
+    The ids of a text are the bytes of an array of :func:`id_type`, which Spark passes on as
+    they are.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = id_type(tokenizer.value)
         for batch in batches:
-            for rows in text_slices(batch, "passage", max_bytes=STEP_BYTES):
-                coded = frequent.value.read(rows.column("passage"), small_encoder(tokenizer.value))
-                blocks = Blocks.of(coded.ids, coded.id_counts, vocabulary)
-                # Where a passage was cut, its text doesn't end.
-                ends = (blocks.first + 1) * HALF + coded.id_counts - 1
-                inside = ends[rows.column("cut").to_numpy(zero_copy_only=False)]
-                blocks.classes[inside // HALF, inside % HALF] = -1
-                at = blocks.first + np.minimum(2, -(-coded.id_counts // HALF))
-                parts = np.hstack([blocks.inputs[at - 1], blocks.inputs[at]]), blocks.classes[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(
-                        (np.arange(len(at) + 1) * part.shape[1]).astype(np.int32), part.ravel())
-                     for part in parts], names=["inputs", "targets"])
+            for rows in text_slices(batch, max_bytes=STEP_BYTES):
+                coded = frequent.value.read(rows.column("text"), small_encoder(tokenizer.value))
+                bounds = np.append(0, np.cumsum(coded.id_counts)) * kind.itemsize
+                yield pa.RecordBatch.from_arrays([
+                    rows.column("doc_id"), rows.column("held_out"), pa.array(coded.word_counts),
+                    pa.array(coded.logs), coded.rare,
+                    pa.Array.from_buffers(pa.binary(), rows.num_rows, [
+                        None, pa.py_buffer(bounds.astype(np.int32)),
+                        pa.py_buffer(coded.ids.astype(kind))]),
+                ], names=["doc_id", "held_out", "n_tokens", "logs", "rare", "ids"])
+
+    return docs.mapInArrow(read, "doc_id long, held_out boolean, n_tokens long, logs double, "
+                                 "rare array<long>, ids binary") \
+        .withColumn("row", F.monotonically_increasing_id())
 
-    return docs.select(passage(F.coalesce("text", F.lit(""))).alias("passage"),
-                       F.coalesce(F.length("text") > PASSAGE, F.lit(False)).alias("cut")) \
-        .mapInArrow(cut, "inputs array<int>, targets array<int>")
 
+def id_slices(batches: Iterator[pa.RecordBatch], kind: np.dtype
+              ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of coded texts of about STEP_BYTES: their rows, ids, and ids per text."""
+    for batch in batches:
+        for rows in text_slices(batch, "ids", STEP_BYTES):
+            data, edges = text_bytes(rows.column("ids"))
+            yield rows, data.view(kind), np.diff(edges) // kind.itemsize
 
-def fit(docs: DataFrame, tokenizer: Broadcast, frequent: Broadcast, vocabulary: Vocabulary
-        ) -> Attention:
-    """Train the model on a window of every text."""
-    rows = stored(windows(docs, tokenizer, frequent, vocabulary), "windows")
+
+def fit(coded: DataFrame, vocabulary: Broadcast, kind: np.dtype) -> Attention:
+    """Train the model on all windows of the texts in ``coded`` (row, ids)."""
     model = Attention()
     shapes = [p.shape for p in model.parameters]
     edges = np.cumsum([p.size for p in model.parameters])[:-1]
 
-    def learned(start: list[np.ndarray]) -> DataFrame:
+    def learned(rows: DataFrame, start: list[np.ndarray]) -> DataFrame:
         """Parameters after each task learned from its windows, averaged by their number."""
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen = Attention(), 0
             own.parameters = [p.copy() for p in start]
-            for batch in batches:
-                if batch.num_rows:
-                    seen += batch.num_rows
-                    own.train(*(batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1)
-                                for name in ("inputs", "targets")),
-                              steps=max(LEAST_STEPS, batch.num_rows // BATCH))
+            training = Training(own)
+            for _, ids, counts in id_slices(batches, kind):
+                blocks = Blocks.of(ids, counts, vocabulary.value)
+                training.learn(blocks)
+                seen += len(blocks.scored)
             if seen:
+                while training.steps < LEAST_STEPS:
+                    training.learn(blocks)
                 flat = np.concatenate([p.ravel() for p in own.parameters]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(flat))), pa.array(flat * seen),
@@ -415,8 +436,9 @@ def fit(docs: DataFrame, tokenizer: Broadcast, frequent: Broadcast, vocabulary:
         return rows.mapInArrow(learn, "place long, total double, seen long").groupBy("place") \
             .agg((F.sum("total") / F.sum("seen")).alias("mean"))
 
-    for _ in range(ROUNDS):
-        mean = learned(model.parameters).orderBy("place").toArrow()["mean"].to_numpy()
+    for number in range(ROUNDS):
+        texts = coded.where(F.col("row") % ROUNDS == number).select("ids")
+        mean = learned(texts, model.parameters).orderBy("place").toArrow()["mean"].to_numpy()
         if len(mean):
             model.parameters = [part.reshape(shape).astype(np.float32) for part, shape in
                                 zip(np.split(mean, edges), shapes)]
@@ -427,34 +449,28 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str) -> DataFrame:
     """Score all texts of ``docs`` (doc_id, text), learning from those not held out."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        held_out.alias("held_out"))
-    training = docs.where("not held_out")
-    counts = stored(word_counts(training, tokenizer), "word_counts", BATCH_ROWS)
+    counts = stored(word_counts(docs.where("not held_out"), tokenizer), "word_counts", BATCH_ROWS)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_frequent, table = frequent_words(counts)
     definition = read_tokenizer(tokenizer)
-    size = small_encoder(definition).tokenizer.get_vocab_size()
-    vocabulary = Vocabulary.of(subword_counts(counts, size))
+    size, kind = small_encoder(definition).tokenizer.get_vocab_size(), id_type(definition)
     send = docs.sparkSession.sparkContext.broadcast
     coder, frequent = send(definition), send(FrequentWords(table, size - 1))
-    model = send((fit(training, coder, frequent, vocabulary), vocabulary))
+    coded = stored(coded_texts(docs, coder, frequent), "coded_texts", BATCH_ROWS)
+    vocabulary = send(Vocabulary.of(subword_counts(counts, size)))
+    model = send(fit(coded.where("not held_out"), vocabulary, kind))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch, max_bytes=STEP_BYTES):
-                coded = frequent.value.read(rows.column("text"), small_encoder(coder.value))
-                yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id"), rows.column("held_out"), pa.array(coded.word_counts),
-                    pa.array(coded.logs), coded.rare,
-                    pa.array(log_probabilities(coded.ids, coded.id_counts, *model.value)),
-                ], names=["doc_id", "held_out", "n_tokens", "logs", "rare", "score"])
-
-    scored = stored(
-        docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, logs double, "
-                               "rare array<long>, score double")
-        .withColumn("row", F.monotonically_increasing_id()), "scored_texts", BATCH_ROWS)
-    for shared in (coder, frequent, model):
+        for rows, ids, id_counts in id_slices(batches, kind):
+            scores = log_probabilities(ids, id_counts, model.value, vocabulary.value)
+            yield rows.drop_columns("ids").append_column("score", pa.array(scores))
+
+    scored = stored(coded.select("row", "doc_id", "held_out", "n_tokens", "logs", "ids").mapInArrow(
+        score, "row long, doc_id long, held_out boolean, n_tokens long, logs double, "
+               "score double"), "scored_texts", BATCH_ROWS)
+    for shared in (coder, frequent, vocabulary, model):
         shared.destroy()
-    rare = (scored.select("row", F.explode("rare").alias("word"))
+    rare = (coded.select("row", F.explode("rare").alias("word"))
             .join(counts.where(~is_frequent).select("word", "n"), "word", "left")
             .groupBy("row").agg(F.count_if(F.col("n").isNull()).alias("unknown"),
                                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs")))

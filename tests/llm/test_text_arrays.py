@@ -129,3 +129,19 @@ def test_shared_blocks_score_like_single_windows():
                          for i, one in enumerate(text[start:start + scoring.HALF]))
         wanted.append(total)
     assert np.allclose(scoring.log_probabilities(ids, counts, model, words), wanted, rtol=1e-4)
+
+
+def test_training_learns_from_every_window():
+    random = np.random.default_rng(7)
+    words = scoring.Vocabulary.of(random.integers(0, 1000, 3000))
+    counts = np.array([1, 17, 9000])
+    blocks = scoring.Blocks.of(random.integers(0, 3000, counts.sum()), counts, words)
+    model = scoring.Attention()
+    seen, gradients = [], model.gradients
+    model.gradients = lambda inputs, targets: (
+        seen.extend(np.hstack([inputs, targets]).tolist()), gradients(inputs, targets))[1]
+    scoring.Training(model).learn(blocks)
+    wanted = [[*blocks.inputs[at - 1], *blocks.inputs[at], *blocks.classes[at]]
+              for at in blocks.scored]
+    assert len(wanted) == 1 + 2 + 563
+    assert sorted(seen) == sorted(wanted)
