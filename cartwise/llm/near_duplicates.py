@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
@@ -45,6 +45,8 @@ BLOCK_ROWS, BLOCK_BYTES = 1024, 1 << 18
 # Pairs of blocks that a task holds at a time, and shingles that it counts at a time.
 PAIRS_AT_A_TIME = 128
 COLUMNS = 4096
+# Bits that tell which documents a step needs; they go to every task.
+BITS = 1 << 26
 
 
 def signed_sets(docs: DataFrame) -> DataFrame:
@@ -90,6 +92,25 @@ def star_pairs(members: DataFrame) -> DataFrame:
             .select("centre", F.col("doc_id").alias("member")).distinct())
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without nearly all documents whose doc_id is not in the one column of ``ids``.
+
+    Every id sets one of ``BITS`` bits, so what is left out needs no shuffle. Few others have
+    the bit of a wanted one; the join that follows drops them.
+    """
+    def bit(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(BITS))
+
+    wanted = bit(ids.columns[0])
+    maps = ids.groupBy(F.bitmap_bucket_number(wanted).alias("_map")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(wanted)).alias("_bits"))
+    place = F.bitmap_bit_position(bit("doc_id"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))),
+                  16, 10).cast("long")
+    return docs.join(F.broadcast(maps), F.bitmap_bucket_number(bit("doc_id")) == F.col("_map")) \
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def open_links(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame,
                percent: int) -> DataFrame:
     """Pairs of groups (centre, member) with a bucket in common and a link between them."""
@@ -104,8 +125,8 @@ def open_links(members: DataFrame, classes: DataFrame, groups: DataFrame, docs:
         .mapInArrow(lambda batches: _look_alike(batches, percent),
                     "bucket long, group long, doc_id long").distinct(),
         "open_members", PAIRS_AT_A_TIME)
-    sets = (docs.join(alike.select("doc_id").distinct(), "doc_id", "left_semi")
-            .select("doc_id", "text")
+    wanted = alike.select("doc_id").distinct()
+    sets = (among(docs, wanted).join(wanted, "doc_id", "left_semi").select("doc_id", "text")
             .mapInArrow(_sets, "doc_id long, n_shingles long, data binary"))
     return stored(
         block_pairs(alike.join(sets, "doc_id"))
@@ -266,7 +287,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> Data
                         ["centre", "member"])
 
     # Both joins use the same shuffle of the texts.
-    texts = docs.select("doc_id", "text")
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select("centre").unionByName(pairs.select(F.col("member").alias("centre")))
+    texts = among(docs.select("doc_id", "text"), ids)
     return (
         pairs.join(texts.alias("m"), F.col("member") == F.col("m.doc_id"))
         .select("centre", "member", F.col("m.text").alias("member_text"))

@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartwise.llm import queries
+from cartwise.llm.near_duplicates import among
 from cartwise.llm.subwords import tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -127,6 +128,18 @@ def repetition(text: str) -> tuple:
             len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_few_texts_besides_the_wanted_ones_are_shuffled(spark):
+    # Ids and texts are made up for the test.
+    docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    wanted = set(range(-5000, 5000, 97))
+    found = {r.doc_id: r.text for r in
+             among(docs, spark.createDataFrame([(i,) for i in [*wanted, 3 * 97 - 5000]],
+                                               "member long")).collect()}
+    assert wanted <= set(found)
+    assert len(found) <= len(wanted) + 5
+    assert all(text == f"text {i}" for i, text in found.items())
+
+
 def test_repetition_measures(spark, root, documents):
     rows = queries.repetition_rules(spark, root)
     same_rows(rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
