@@ -8,6 +8,7 @@ The page's "group by" choice only sets the sort column; nothing is grouped.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ TIE_BREAK = [
     "week_num", "year",
 ]
 
+# Rows of a dimension that every task may hold (about 600 MB of households).
+BROADCAST_ROWS = 3_000_000
+
 _DIGITS = re.compile(r"[0-9]+")
 _MAX_KEY = 2**63 - 1
 
@@ -86,10 +90,36 @@ def sort_order(sort_by: str | None) -> list[Column]:
     return [F.col(n).asc_nulls_first() for n in names]
 
 
-def explore_sort(listing: DataFrame, sort_by: str | None = DEFAULT_SORT) -> DataFrame:
-    """The whole listing numbered in sort order: row_pos and the 21 columns."""
-    numbered = number_rows(listing, sort_order(sort_by), "row_pos")
-    return numbered.select("row_pos", *schemas.EXPLORE_COLUMNS)
+def number_listing(listing: DataFrame, sort_by: str | None, pos_col: str,
+                   dimensions: Sequence[DataFrame] = ()) -> DataFrame:
+    """The whole listing with its positions in sort order.
+
+    ``dimensions`` are the tables, key column first, that the listing was joined from. Their
+    attributes are left out of the sort and looked up afterwards, so that rows are shuffled
+    and stored without them. Attributes of a very large table, or of one whose keys repeat,
+    stay with the rows.
+    """
+    order = [SORT_COLUMNS.get(sort_by or "", SORT_COLUMNS[DEFAULT_SORT]), *TIE_BREAK]
+    lookups = []
+    for table in dimensions:
+        key = table.columns[0]
+        rows, keys = table.agg(F.count("*"), F.count_distinct(key)).first()
+        if rows == keys <= BROADCAST_ROWS:
+            lookups.append(table.select(key, *[c for c in table.columns if c not in order]))
+    late = {c for table in lookups for c in table.columns[1:]}
+    numbered = number_rows(listing.drop(*late), sort_order(sort_by), pos_col)
+    for table in lookups:
+        numbered = numbered.join(F.broadcast(table), table.columns[0])
+    return numbered.select(pos_col, *schemas.EXPLORE_COLUMNS)
+
+
+def explore_sort(listing: DataFrame, sort_by: str | None = DEFAULT_SORT,
+                 dimensions: Sequence[DataFrame] = ()) -> DataFrame:
+    """The whole listing numbered in sort order: row_pos and the 21 columns.
+
+    For ``dimensions`` see :func:`number_listing`.
+    """
+    return number_listing(listing, sort_by, "row_pos", dimensions)
 
 
 def _check_page(page: int, per_page: int) -> None:

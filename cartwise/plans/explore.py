@@ -20,6 +20,10 @@ def _listing(spark: SparkSession, root: str, argument: str | None = None) -> Dat
     )
 
 
+def _dimensions(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [tables.households(spark, root), tables.products(spark, root)]
+
+
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """The denormalised purchase history: every line with a stored household and product."""
     return _listing(spark, root)
@@ -37,7 +41,7 @@ def household_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def explore_sort(spark: SparkSession, root: str) -> DataFrame:
     """The whole listing numbered in commodity order."""
-    return ops.explore_sort(_listing(spark, root), "COMMODITY")
+    return ops.explore_sort(_listing(spark, root), "COMMODITY", _dimensions(spark, root))
 
 
 def explore_page(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from cartwise import schemas
 from cartwise.operators import explore as ops
 from cartwise.operators.ordering import top_k
 from cartwise.plans import explore as plans
@@ -118,3 +119,24 @@ def test_a_page_sorts_only_rows_up_to_its_last_value(spark):
 
     assert [kept(n) for n in (1, 2, 3, 4, 9)] == [[1], [1, 2], [1, 2, 3, 4], [1, 2, 3, 4],
                                                   [1, 2, 3, 4, 5]]
+
+
+def test_attributes_are_looked_up_after_the_sort(spark, sf0001, monkeypatch):
+    homes, goods = tables.households(spark, sf0001), tables.products(spark, sf0001)
+    sorted_columns, number_rows = [], ops.number_rows
+    monkeypatch.setattr(ops, "number_rows", lambda df, *rest: (
+        sorted_columns.append(set(df.columns)), number_rows(df, *rest))[1])
+    attributes = {*schemas.HOUSEHOLD_COLUMNS[1:], *schemas.PRODUCT_COLUMNS[1:]}
+
+    def check(homes, kept):
+        listing = ops.star_join(tables.purchase_lines(spark, sf0001), homes, goods)
+        whole, narrow = (ops.explore_sort(listing, "COMMODITY", tables_).toPandas()
+                         for tables_ in ([], [homes, goods]))
+        assert_same_rows(narrow, whole)
+        assert sorted_columns[-1] & attributes == kept
+
+    check(homes, {"commodity"})
+    # A household that is stored twice doubles its lines; its attributes stay with them.
+    check(homes.union(homes.limit(1)), {"commodity", *schemas.HOUSEHOLD_COLUMNS[1:]})
+    monkeypatch.setattr(ops, "BROADCAST_ROWS", 1)
+    check(homes, attributes)
