@@ -183,13 +183,13 @@ def explore_request(listing: DataFrame, sort_by: str | None, page: int,
 
 
 def explore_export(listing: DataFrame, out_path: str, sort_by: str | None = DEFAULT_SORT,
-                   per_page: int = PER_PAGE) -> str:
+                   per_page: int = PER_PAGE, dimensions: Sequence[DataFrame] = ()) -> str:
     """Write the whole sorted listing, each row tagged with its page, in one pass.
 
     Output is Parquet at ``out_path``, range-partitioned in listing order.
-    Returns ``out_path``.
+    For ``dimensions`` see :func:`number_listing`. Returns ``out_path``.
     """
-    numbered = number_rows(listing, sort_order(sort_by), "_pos")
+    numbered = number_listing(listing, sort_by, "_pos", dimensions)
     tagged = numbered.select(
         (F.floor((F.col("_pos") - 1) / per_page) + 1).cast("long").alias("page_num"),
         (((F.col("_pos") - 1) % per_page) + 1).cast("int").alias("row_in_page"),

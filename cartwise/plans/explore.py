@@ -61,7 +61,8 @@ def explore_request(spark: SparkSession, root: str) -> DataFrame:
 
 def explore_export(spark: SparkSession, root: str) -> DataFrame:
     """The whole listing in default order, written once with page tags, read back."""
-    out = ops.explore_export(_listing(spark, root), work_path(spark, "explore_export"))
+    out = ops.explore_export(_listing(spark, root), work_path(spark, "explore_export"),
+                             dimensions=_dimensions(spark, root))
     return spark.read.parquet(out)
 
 
