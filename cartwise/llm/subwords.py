@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cartwise.llm.words import IS_SPACE, text_bytes
+from cartwise.llm.words import IS_SPACE, LOWER, text_bytes
 
-# Distinct pieces that a Python process remembers before it starts afresh.
+# Distinct pieces that a Python process remembers before it forgets the rarer half.
 REMEMBERED_PIECES = 250_000
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII | 0x20) >= ord("a")) & ((_ASCII | 0x20) <= ord("z"))
@@ -50,15 +50,37 @@ class SubwordEncoder:
         self.lowers = first.startswith("a")
         spaced = self.tokenizer.encode(" A", add_special_tokens=False).tokens[0]
         self.space = spaced.removesuffix(first)  # what a space before a word becomes
+        # Whether any white space before a word is dropped, so that all of it may count as one.
+        self.drops_space = all(self.tokenizer.encode(c + "A", add_special_tokens=False).tokens
+                               == [first] for c in " \t\n\v\f\r")
         self.symbols = {ord(c): self._symbols(c) for c in _ACCENTED} | {
             ord(c): c.lower() if self.lowers else c for c in ascii_letters}
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(4 * self.remembered, np.int32)
+        self.uses = np.zeros(0, np.int64)    # how many arrays had piece i
+        self.ids = np.zeros(4 * remembered, np.int32)
         self.starts = np.zeros(1, np.int64)  # piece i has the ids starts[i] .. starts[i + 1]
 
+    def _forget(self) -> None:
+        """Forget all but the most used pieces, half as many as may be remembered."""
+        kept = np.argsort(-self.uses, kind="stable")[:self.remembered // 2]
+        pieces = list(self.known)
+        self.known = {pieces[i]: place for place, i in enumerate(kept.tolist())}
+        lengths = np.diff(self.starts)[kept]
+        starts = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.arange(starts[-1]) + np.repeat(self.starts[kept] - starts[:-1], lengths)]
+        self.ids = np.zeros(max(4 * self.remembered, len(ids)), np.int32)
+        self.ids[:len(ids)] = ids
+        self.starts, self.uses = starts, self.uses[kept] // 2
+
+    def _unified(self, data: np.ndarray) -> np.ndarray:
+        """Texts with the same ids in which words differ less by case and white space.
+
+        A letter before a character outside ASCII stays, as an accent may join it.
+        """
+        if self.lowers:
+            data = np.where(np.append(data[1:], 0) < 0x80, LOWER[data], data)
+        return np.where(IS_SPACE[data], np.uint8(0x20), data) if self.drops_space else data
+
     def _symbols(self, letter: str) -> str:
         """What the merge rules get to see of a letter."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
@@ -70,6 +92,7 @@ class SubwordEncoder:
         data, edges = text_bytes(texts)
         if len(data) == 0:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        data = self._unified(data)
         starts = piece_starts(data)
         starts[edges[:-1][np.diff(edges) > 0]] = True
         cuts = np.flatnonzero(starts)
@@ -98,8 +121,11 @@ class SubwordEncoder:
                 self.ids = np.append(self.ids, np.zeros(used + len(ids), np.int32))
             self.ids[used:used + len(ids)] = ids
             self.starts = np.append(self.starts, used + np.cumsum(counts))
+            self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
             known.update(zip(new, range(len(known), len(known) + len(new))))
-        return np.fromiter((known[p] for p in pieces), np.int64, len(pieces))
+        places = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+        self.uses[places] += 1
+        return places
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces and their number per piece.

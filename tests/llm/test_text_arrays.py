@@ -30,6 +30,25 @@ def test_subword_ids_equal_the_tokenizers(name):
         tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_common_words_are_encoded_once(name, monkeypatch):
+    """Made-up texts: two words in all of them, and more other words than are remembered."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    coder, tokenizer = subwords.SubwordEncoder(subwords.read_tokenizer(path), 40), \
+        Tokenizer.from_file(path)
+    encoded, encode_pieces = [], coder.encode_pieces
+    monkeypatch.setattr(coder, "encode_pieces", lambda pieces: (
+        encoded.extend(pieces), encode_pieces(pieces))[1])
+    for number in range(30):
+        others = " ".join(f"w{chr(97 + number % 26)}{chr(97 + i)}{'z' * (number // 26)}"
+                          for i in range(15))
+        text = f"so common words {others} J\u030c A\u0301 \u00c9T\u00c9 Common\nwords\tSO"
+        ids, _ = coder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded.count(b" common") == encoded.count(b" words") == 1
+    assert (b"\nwords" in encoded) == (b" Common" in encoded) == (name == "byte_bpe_50k.json")
+
+
 def _repeats(text: str | None) -> tuple[int, int, int]:
     words = (text or "").encode().split()
     covered, longest = set(), 0
